@@ -140,9 +140,9 @@ def reload_delivery(spark: SparkSession, data_dir: str, batch_id: int | None = N
 def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart drill: a load that stops part-way (one delivery half-written) is run again to the end.
 
-    The first sitting commits about half of the deliveries one at a time, then
-    writes the next delivery's files without committing them, as a stop in the
-    middle of a delivery would. The second sitting re-runs the same load; it skips
+    The first sitting commits the first half of the deliveries, then writes the
+    next delivery's files without committing them, as a stop in the middle of a
+    delivery would. The second sitting re-runs the same load; it skips
     the committed deliveries and ignores the half-written files. Returns the
     resulting load log.
     """
@@ -150,9 +150,9 @@ def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "resume")
     plan = L.plan_deliveries(fd)
     half = max(len(plan) // 2, 1)
-    L.load_deliveries(spark, fd, root, deliveries_per_commit=1, max_commits=half)
+    L.load_deliveries(spark, fd, root, deliveries_per_commit=half, max_commits=1)
     L.write_uncommitted(spark, fd, root)
-    wh = L.load_deliveries(spark, fd, root, deliveries_per_commit=1)
+    wh = L.load_deliveries(spark, fd, root)
     return L.load_log(wh).orderBy("loaded_at", "batch_id")
 
 

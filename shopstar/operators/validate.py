@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions import parse as P
+from shopstar.operators.conform import TYPED_FIELDS, parsed, with_parsed
 from shopstar.schemas import (
     AB_GROUPS,
     CALENDAR_END,
@@ -52,7 +53,6 @@ TYPED = {
               ("total_spend", "dec"), ("engagement_score", "dec")],
     "ab_test": [("conversion_date", "date"), ("revenue", "dec")],
 }
-_TYPE_OK = {"date": P.date_text_ok, "int": P.integer_text_ok, "dec": P.decimal_text_ok}
 
 
 def _any(conds: list[Column]) -> Column:
@@ -62,8 +62,12 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
+def _p(c: str) -> Column:
+    return F.col(parsed(c))
+
+
 def _outside_calendar(c: str) -> Column:
-    d = P.parse_date(c)
+    d = _p(c)
     return (d < F.lit(CALENDAR_START).cast("date")) | (d > F.lit(CALENDAR_END).cast("date"))
 
 
@@ -76,18 +80,25 @@ def _missing(feed: str) -> Column:
     return _any([P.is_blank(c) for c in REQUIRED[feed]])
 
 
+def _type_ok(c: str, kind: str) -> Column:
+    # Dates and integers fail exactly when parsing fails; decimals are judged on their
+    # text form, since a large but well-formed score is out of range, not mistyped.
+    if kind == "dec":
+        return P.decimal_text_ok(c)
+    return _p(c).isNotNull()
+
+
 def _bad_type(feed: str) -> Column:
-    return _any([P.not_blank(c) & ~_TYPE_OK[kind](c) for c, kind in TYPED[feed]])
+    return _any([P.not_blank(c) & ~_type_ok(c, kind) for c, kind in TYPED[feed]])
 
 
 def _out_of_range(feed: str) -> Column:
     if feed == "sales":
-        return _any([_outside_calendar("order_date"), P.parse_int("quantity") <= 0,
-                     P.parse_decimal("revenue") < 0])
+        return _any([_outside_calendar("order_date"), _p("quantity") <= 0, _p("revenue") < 0])
     if feed == "churn":
-        return _any([_outside_calendar("churn_date"), P.parse_decimal("total_spend") < 0,
-                     F.col("engagement_score").rlike(P.DECIMAL_PATTERN)
-                     & (F.col("engagement_score").try_cast("decimal(14,4)") >= 1000)])
+        score = F.col("engagement_score")
+        return _any([_outside_calendar("churn_date"), _p("total_spend") < 0,
+                     score.rlike(P.DECIMAL_PATTERN) & (score.try_cast("decimal(14,4)") >= 1000)])
     return _outside_calendar("conversion_date")
 
 
@@ -101,8 +112,8 @@ def _bad_value(feed: str) -> Column:
     return F.lit(False)
 
 
-def _rule_array(flags: dict[str, Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()]))
+def rule_column(rule: str) -> str:
+    return f"_rule_{rule}"
 
 
 def sales_customer_keys(sales: DataFrame) -> DataFrame:
@@ -111,7 +122,12 @@ def sales_customer_keys(sales: DataFrame) -> DataFrame:
 
 
 def with_rules(feed: str, df: DataFrame, sales_keys: DataFrame | None = None) -> DataFrame:
-    """Add ``rules``: the array of rule names the row breaks (empty when valid)."""
+    """Add the parsed ``_p_`` columns, one boolean ``_rule_<rule>`` column per rule and ``violating``.
+
+    Plain boolean columns keep the whole check inside whole-stage code generation.
+    """
+    if parsed(next(iter(TYPED_FIELDS[feed]))) not in df.columns:
+        df = with_parsed(feed, df)
     flags = {
         "too_long": _too_long(feed),
         "missing": _missing(feed),
@@ -129,7 +145,10 @@ def with_rules(feed: str, df: DataFrame, sales_keys: DataFrame | None = None) ->
         keys = sales_keys.select("batch_id", "customer_id", F.lit(True).alias("_has_sale"))
         df = df.join(keys, ["batch_id", "customer_id"], "left")
         flags["no_first_seen"] = P.is_blank("last_order_date") & F.col("_has_sale").isNull()
-    out = df.withColumn("rules", _rule_array(flags))
+    for rule in RULES:
+        flags.setdefault(rule, F.lit(False))
+    out = df.select("*", *[F.coalesce(flags[r], F.lit(False)).alias(rule_column(r)) for r in RULES])
+    out = out.withColumn("violating", _any([F.col(rule_column(r)) for r in RULES]))
     return out.drop("_key_rows", "_has_sale")
 
 
@@ -140,13 +159,26 @@ def feeds_with_rules(feeds: Feeds) -> Feeds:
                  ab_test=with_rules("ab_test", feeds.ab_test))
 
 
+def _rules_long(df: DataFrame, *keep: str) -> DataFrame:
+    """One row per (row, broken rule) of the violating rows."""
+    stack = ", ".join(f"'{r}', `{rule_column(r)}`" for r in RULES)
+    long = df.where("violating").select(*keep, F.expr(f"stack({len(RULES)}, {stack}) AS (rule, _broken)"))
+    return long.where("_broken").drop("_broken")
+
+
 def violations(checked: Feeds) -> DataFrame:
-    """Rows breaking each rule per (batch_id, feed, rule); only counts above zero appear."""
+    """Rows breaking each rule per (batch_id, feed, rule); only counts above zero appear.
+
+    Rule counts are aggregated per delivery in one pass (partial aggregation),
+    then turned into rows.
+    """
     parts = []
     for feed, df in checked.items():
-        parts.append(df.where(F.size("rules") > 0)
-                     .select("batch_id", F.lit(feed).alias("feed"), F.explode("rules").alias("rule"))
-                     .groupBy("batch_id", "feed", "rule").agg(F.count(F.lit(1)).alias("rows")))
+        counts = df.groupBy("batch_id").agg(*[F.count_if(rule_column(r)).alias(r) for r in RULES])
+        stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
+        long = counts.select("batch_id", F.lit(feed).alias("feed"),
+                             F.expr(f"stack({len(RULES)}, {stack}) AS (rule, rows)"))
+        parts.append(long.where(F.col("rows") > 0).select("batch_id", "feed", "rule", F.col("rows").cast("bigint")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -165,7 +197,7 @@ def delivery_status(checked: Feeds) -> DataFrame:
         per_feed.append(df.groupBy("batch_id").agg(
             F.min("loaded_at").alias(f"_{feed}_loaded_at"),
             F.count(F.lit(1)).alias(f"{feed}_rows"),
-            F.count_if(F.size("rules") > 0).alias(f"_{feed}_bad")))
+            F.count_if("violating").alias(f"_{feed}_bad")))
     out = per_feed[0]
     for p in per_feed[1:]:
         out = out.join(p, "batch_id", "full_outer")
@@ -187,9 +219,8 @@ def quarantine(checked: Feeds) -> DataFrame:
     """One row per violating feed row and broken rule, with the row rendered as its CSV line."""
     parts = []
     for feed, df in checked.items():
-        parts.append(df.where(F.size("rules") > 0)
-                     .select(F.lit(feed).alias("feed"), "batch_id", F.explode("rules").alias("rule"),
-                             raw_line(feed).alias("raw_line")))
+        parts.append(_rules_long(df.withColumn("raw_line", raw_line(feed)), "batch_id", "raw_line")
+                     .select(F.lit(feed).alias("feed"), "batch_id", "rule", "raw_line"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -26,6 +26,10 @@ goes; the driver only holds one row of metadata per delivery.
 
 from __future__ import annotations
 
+import logging
+import time
+import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +37,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar.functions import parse as P
-from shopstar.operators.conform import conform
+from shopstar.operators.conform import typed
 from shopstar.operators.merge import assign_ids, upsert
-from shopstar.operators.validate import delivery_status, feeds_with_rules
+from shopstar.operators.validate import delivery_status, feeds_with_rules, sales_customer_keys, with_rules
 from shopstar.schemas import (
     APPEND_FACTS,
     CALENDAR_END,
@@ -49,9 +53,18 @@ from shopstar.schemas import (
 from shopstar.sources.feeds import Feeds
 from shopstar.sources.store import LOAD_LOG, Warehouse, WarehouseStore, empty_frame, storage_schema
 
-# Above this many deliveries in one run, the delivery table is joined without a broadcast hint.
+# Above this many deliveries in one commit, the load asks for smaller commits.
 BROADCAST_DELIVERIES_LIMIT = 100_000
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(name: str):
+    start = time.monotonic()
+    yield
+    log.info("load step %s took %.2fs", name, time.monotonic() - start)
+
 
 # ---------------------------------------------------------------------------
 # Calendar and seeds
@@ -105,7 +118,8 @@ class Typed:
 
 
 def _max_or(df: DataFrame, c: str, default: int = 0) -> int:
-    v = df.agg(F.max(c)).first()[0]
+    with _step(f"max {c}"):
+        v = df.agg(F.max(c)).first()[0]
     return default if v is None else int(v)
 
 
@@ -274,15 +288,32 @@ def new_fact_ab_test(ab_test: DataFrame, known: DataFrame, dim_experiment: DataF
 # ---------------------------------------------------------------------------
 # Runs and commits
 # ---------------------------------------------------------------------------
-def _typed_accepted(feeds: Feeds, accepted: DataFrame) -> Typed:
-    acc = accepted.select("batch_id", "seq", "loaded_at")
-    acc = F.broadcast(acc)
+def _typed_accepted(checked: Feeds, accepted: DataFrame) -> Typed:
+    """Typed rows of the accepted deliveries with their load order (from rows validated earlier)."""
+    # One row per delivery of this commit: a size bounded by the number of deliveries.
+    acc = F.broadcast(accepted.select("batch_id", "seq", "loaded_at"))
     out = {}
-    for feed, df in feeds.items():
-        out[feed] = conform(feed, df).drop("loaded_at").join(acc, "batch_id", "inner")
+    for feed, df in checked.items():
+        out[feed] = typed(feed, df).drop("loaded_at").join(acc, "batch_id", "inner")
     return Typed(**out)
 
 
+def check_feeds(spark: SparkSession, store: WarehouseStore, feeds: Feeds) -> Feeds:
+    """Validate every feed row once and keep the parsed rows for the load.
+
+    Each feed is read and parsed once; the checked rows (text, parsed values and
+    broken rules) are written to the load's work folder and everything after
+    reads them from there.
+    """
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    sales_path = store.write_work(with_rules("sales", feeds.sales), "checked_sales", run)
+    sales = spark.read.parquet(sales_path)
+    keys = sales_customer_keys(sales)
+    churn = spark.read.parquet(store.write_work(with_rules("churn", feeds.churn, keys), "checked_churn", run))
+    ab = spark.read.parquet(store.write_work(with_rules("ab_test", feeds.ab_test), "checked_ab_test", run))
+    return Feeds(sales=sales, churn=churn, ab_test=ab)
+
+
 def _apply_group(spark: SparkSession, store: WarehouseStore, state: Warehouse, live: dict[str, list[str]],
                  version: int, feeds: Feeds, group: list[dict], commit: bool = True) -> dict[str, list[str]]:
     """Apply one group of deliveries (status rows in load order) and commit them as one version."""
@@ -328,47 +359,56 @@ def _apply_group(spark: SparkSession, store: WarehouseStore, state: Warehouse, l
         rewrite("dim_customer", build_dim_customer(state.stored("dim_customer"), changes))
         rewrite("fact_churn", build_fact_churn(state.stored("fact_churn"), typed.churn))
 
-        # Appended facts: ids continue above the current maximum.
-        base = _max_or(state.stored("fact_sales"), "sale_id")
+        # Appended facts: ids continue above the current maximum, kept in the manifest.
+        base = _id_watermark(live, state, "fact_sales", "sale_id")
         sales_rows = (new_fact_sales(typed.sales, dim_channel)
                       .hint("rebalance", "sale_month")
                       .withColumn("sale_id", F.monotonically_increasing_id() + F.lit(base + 1))
                       .sortWithinPartitions("date_key"))
         added_paths["fact_sales"] = store.write(sales_rows, "fact_sales", token, partition_by=["sale_month"])
-        base = _max_or(state.stored("fact_ab_test"), "ab_test_id")
+        base = _id_watermark(live, state, "fact_ab_test", "ab_test_id")
         ab_rows = (new_fact_ab_test(typed.ab_test, spark.read.parquet(known_path), dim_experiment)
                    .withColumn("ab_test_id", F.monotonically_increasing_id() + F.lit(base + 1)))
         added_paths["fact_ab_test"] = store.write(ab_rows, "fact_ab_test", token)
         for t, p in added_paths.items():
             live.setdefault(t, []).append(p)
 
-    # Load log rows of this group, with the rows each delivery appended.
-    counts = []
-    for t, col in (("fact_sales", "sales_added"), ("fact_ab_test", "ab_added")):
+    # Rows each delivery appended, and the new id high-water marks (one small row per delivery).
+    added: dict[str, dict[int, int]] = {"fact_sales": {}, "fact_ab_test": {}}
+    for t, id_col in (("fact_sales", "sale_id"), ("fact_ab_test", "ab_test_id")):
         if t in added_paths:
-            c = store.read(t, [added_paths[t]]).groupBy("batch_id").agg(F.count(F.lit(1)).alias(col))
-        else:
-            c = empty_frame(spark, T.StructType([T.StructField("batch_id", T.LongType()),
-                                                 T.StructField(col, T.LongType())]))
-        counts.append(c)
-    log = status
-    for c in counts:
-        log = log.join(c, "batch_id", "left")
-    log = log.select(
-        "batch_id", "loaded_at",
-        F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-        "sales_rows", "churn_rows", "ab_rows", "violating_rows",
-        F.coalesce("sales_added", F.lit(0)).cast("bigint").alias("sales_added"),
-        F.coalesce("ab_added", F.lit(0)).cast("bigint").alias("ab_added"))
+            rows = (store.read(t, [added_paths[t]]).groupBy("batch_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.max(id_col).alias("top")).collect())
+            added[t] = {r["batch_id"]: r["n"] for r in rows}
+            tops = [r["top"] for r in rows if r["top"] is not None]
+            if tops:
+                live[_watermark_key(t)] = [str(max(tops))]
+    log = spark.createDataFrame(
+        [(r["batch_id"], r["loaded_at"], "loaded" if r["accepted"] else "rejected", r["sales_rows"],
+          r["churn_rows"], r["ab_rows"], r["violating_rows"], added["fact_sales"].get(r["batch_id"], 0),
+          added["fact_ab_test"].get(r["batch_id"], 0)) for r in group],
+        storage_schema(LOAD_LOG))
     live.setdefault(LOAD_LOG, []).append(store.write(log.coalesce(1), LOAD_LOG, token))
     if commit:
         store.commit(version, live)
     return live
 
 
-def plan_deliveries(feeds: Feeds) -> list[dict]:
+def _watermark_key(table: str) -> str:
+    return f"@max_id:{table}"
+
+
+def _id_watermark(live: dict[str, list[str]], state: Warehouse, table: str, id_col: str) -> int:
+    """Largest id in use: from the manifest, or by scanning the table when the manifest lacks it."""
+    key = _watermark_key(table)
+    if key in live:
+        return int(live[key][0])
+    return _max_or(state.stored(table), id_col)
+
+
+def plan_deliveries(feeds: Feeds, checked: bool = False) -> list[dict]:
     """Validate every delivery and return its status rows in load order (one small row per delivery)."""
-    status = delivery_status(feeds_with_rules(feeds))
+    status = delivery_status(feeds if checked else feeds_with_rules(feeds))
     return [r.asDict() for r in status.orderBy("seq").collect()]
 
 
@@ -388,7 +428,9 @@ def load_deliveries(spark: SparkSession, feeds: Feeds, root: str, *, deliveries_
     if version and not reapply:
         done = state.load_log.select("batch_id").distinct()
         feeds = feeds.only_batches(done, how="left_anti")
-    plan = plan_deliveries(feeds)
+    feeds = check_feeds(spark, store, feeds)
+    with _step("plan"):
+        plan = plan_deliveries(feeds, checked=True)
     if not plan and version:
         return state
     step = deliveries_per_commit or max(len(plan), 1)
@@ -398,8 +440,8 @@ def load_deliveries(spark: SparkSession, feeds: Feeds, root: str, *, deliveries_
             break
         version += 1
         live = _apply_group(spark, store, state, live, version, feeds, group)
-        state = store.open()
-    return store.open()
+        state = store.warehouse(version, live)
+    return store.warehouse(version, live) if version else store.open()
 
 
 def write_uncommitted(spark: SparkSession, feeds: Feeds, root: str) -> None:
@@ -412,7 +454,8 @@ def write_uncommitted(spark: SparkSession, feeds: Feeds, root: str) -> None:
     state = store.open() if version else empty_warehouse(spark)
     if version:
         feeds = feeds.only_batches(state.load_log.select("batch_id").distinct(), how="left_anti")
-    plan = plan_deliveries(feeds)
+    feeds = check_feeds(spark, store, feeds)
+    plan = plan_deliveries(feeds, checked=True)
     if plan:
         _apply_group(spark, store, state, live, version + 1, feeds, plan[:1], commit=False)
 

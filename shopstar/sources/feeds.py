@@ -58,11 +58,26 @@ def _to_staging(feed: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Redistribute a scan of fewer files than the session's parallelism.
+
+    Parquet splits at row groups, so a feed delivered as one large file with one
+    row group is read by one task however many splits Spark plans, and every
+    row-wise step after it (validation, typing) would run in that task. A feed
+    of many files is already read in parallel and is left alone (no shuffle).
+    """
+    target = spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < target:
+        # Hash on all columns: deterministic on retry, and no sort as round-robin needs.
+        return df.repartition(target, *df.columns)
+    return df
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """Read the three delivered feeds (Parquet tables sales_raw, churn_raw, ab_test_raw) under data_dir."""
     base = data_dir.rstrip("/")
     return Feeds(**{
-        feed: _to_staging(feed, spark.read.parquet(f"{base}/{FEED_TABLES[feed]}.parquet"))
+        feed: spread(spark, _to_staging(feed, spark.read.parquet(f"{base}/{FEED_TABLES[feed]}.parquet")))
         for feed in FEEDS
     })
 

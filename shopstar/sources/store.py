@@ -3,7 +3,8 @@
 Layout under a warehouse root::
 
     <root>/<table>/commit=<token>/[sale_month=<yyyymm>/]part-*.parquet
-    <root>/_commits/version=<n>/part-*.json     one row per (table, directory) that is live
+    <root>/_commits/version=<n>/part-*.json     one row per (table, directory) that is live,
+                                                 plus the largest fact ids in use
 
 A load writes every changed table under a fresh token, then writes the manifest
 of the next version. Until the manifest's job has committed, nothing the load
@@ -15,6 +16,8 @@ tables (dimensions, fact_churn) have one live token; appended tables
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from functools import reduce
 from dataclasses import dataclass, field
@@ -33,6 +36,8 @@ MANIFEST_SCHEMA = T.StructType([
 
 LOAD_LOG = "load_log"
 
+log = logging.getLogger(__name__)
+
 
 def storage_schema(table: str) -> T.StructType:
     """Declared columns plus the lineage columns the table keeps in storage."""
@@ -120,13 +125,17 @@ class WarehouseStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         out = self.path(table, token)
+        start = time.monotonic()
         w.parquet(out)
+        log.info("wrote %s in %.2fs", table, time.monotonic() - start)
         return out
 
     def write_work(self, df: DataFrame, name: str, token: str) -> str:
         """Materialise an intermediate result of a load, cutting its lineage; never read by reports."""
         out = f"{self.root}/_work/{token}/{name}"
+        start = time.monotonic()
         df.write.mode("errorifexists").parquet(out)
+        log.info("wrote work table %s in %.2fs", name, time.monotonic() - start)
         return out
 
     def read(self, table: str, paths: list[str]) -> DataFrame:
@@ -146,10 +155,15 @@ class WarehouseStore:
             return empty_frame(self.spark, schema)
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def warehouse(self, version: int, live: dict[str, list[str]]) -> Warehouse:
+        """The tables of a version whose live directories are known."""
+        tables = {t: self.read(t, live.get(t, [])) for t in STAR_TABLES}
+        return Warehouse(tables=tables, load_log=self.read(LOAD_LOG, live.get(LOAD_LOG, [])),
+                         version=version, paths=live)
+
     def open(self) -> Warehouse | None:
+        """The newest committed version, or None for a warehouse never committed."""
         version, live = self.latest()
         if version == 0:
             return None
-        tables = {t: self.read(t, live.get(t, [])) for t in STAR_TABLES}
-        return Warehouse(tables=tables, load_log=self.read(LOAD_LOG, live.get(LOAD_LOG, [])),
-                         version=version, paths=live)
+        return self.warehouse(version, live)
