@@ -97,6 +97,16 @@ def seed_channels(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(SEED_CHANNELS, STAR_SCHEMAS["dim_channel"])
 
 
+def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Create an empty warehouse under root (calendar and seeded channels); an existing one is returned as is."""
+    store = WarehouseStore(spark, root)
+    version, live = store.latest()
+    if version:
+        return store.warehouse(version, live)
+    live = _apply_group(spark, store, empty_warehouse(spark), {}, 1, None, [])
+    return store.warehouse(1, live)
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """The state before the first delivery: the calendar, the three seeded channels, empty tables."""
     tables = {t: empty_frame(spark, storage_schema(t)) for t in STAR_TABLES}
