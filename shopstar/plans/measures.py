@@ -306,7 +306,10 @@ def slice_measures(wh: Warehouse, measures: list[str], by: list[str] | None = No
 
     out = combined.select(*[F.col(a) for a in by], *[value(n).alias(n) for n in measures])
     if measures:
-        out = out.where(F.greatest(*[F.col(n).isNotNull() for n in measures]))
+        keep = F.lit(False)
+        for n in measures:
+            keep = keep | F.col(n).isNotNull()
+        out = out.where(keep)
     return out.orderBy(*by) if by else out
 
 
