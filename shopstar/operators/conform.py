@@ -49,8 +49,8 @@ def with_parsed(feed: str, stg: DataFrame) -> DataFrame:
     return stg.select("*", *[_parse(kind, c).alias(parsed(c)) for c, kind in TYPED_FIELDS[feed].items()])
 
 
-def typed(feed: str, df: DataFrame) -> DataFrame:
-    """Project a row carrying parsed columns onto the declared typed columns of the feed."""
+def typed(feed: str, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project a row carrying parsed columns onto the declared typed columns of the feed (plus ``keep``)."""
     renames = TYPED_NAMES.get(feed, {})
     cols = []
     for c in staging_columns(feed):
@@ -61,7 +61,7 @@ def typed(feed: str, df: DataFrame) -> DataFrame:
             cols.append(P.flag(c).alias(name))
         else:
             cols.append(P.nullif_blank(c).alias(name))
-    return df.select(*cols, "batch_id", "loaded_at")
+    return df.select(*cols, "batch_id", "loaded_at", *keep)
 
 
 def conform(feed: str, stg: DataFrame) -> DataFrame:

@@ -304,7 +304,7 @@ def _typed_accepted(checked: Feeds, accepted: DataFrame) -> Typed:
     acc = F.broadcast(accepted.select("batch_id", "seq", "loaded_at"))
     out = {}
     for feed, df in checked.items():
-        out[feed] = typed(feed, df).drop("loaded_at").join(acc, "batch_id", "inner")
+        out[feed] = df.drop("loaded_at", "violating").join(acc, "batch_id", "inner")
     return Typed(**out)
 
 
@@ -316,11 +316,17 @@ def check_feeds(spark: SparkSession, store: WarehouseStore, feeds: Feeds) -> Fee
     reads them from there.
     """
     run = f"run-{uuid.uuid4().hex[:12]}"
-    sales_path = store.write_work(with_rules("sales", feeds.sales), "checked_sales", run)
-    sales = spark.read.parquet(sales_path)
+
+    def keep(feed: str, checked: DataFrame) -> DataFrame:
+        # The load needs the typed columns and whether the row breaks any rule, nothing more.
+        return typed(feed, checked, keep=("violating",))
+
+    sales = spark.read.parquet(store.write_work(keep("sales", with_rules("sales", feeds.sales)), "checked_sales", run))
     keys = sales_customer_keys(sales)
-    churn = spark.read.parquet(store.write_work(with_rules("churn", feeds.churn, keys), "checked_churn", run))
-    ab = spark.read.parquet(store.write_work(with_rules("ab_test", feeds.ab_test), "checked_ab_test", run))
+    churn = spark.read.parquet(store.write_work(keep("churn", with_rules("churn", feeds.churn, keys)),
+                                                "checked_churn", run))
+    ab = spark.read.parquet(store.write_work(keep("ab_test", with_rules("ab_test", feeds.ab_test)),
+                                             "checked_ab_test", run))
     return Feeds(sales=sales, churn=churn, ab_test=ab)
 
 
