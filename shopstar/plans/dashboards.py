@@ -58,8 +58,13 @@ def churned_customer_ids(wh: Warehouse) -> DataFrame:
 
 
 def churned_sales_revenue(wh: Warehouse) -> DataFrame:
-    """Revenue per customer of customers flagged as churned (sales pre-aggregated per customer)."""
-    return sales_per_customer(wh).join(churned_customer_ids(wh), "customer_id", "left_semi")
+    """Revenue per customer of customers flagged as churned.
+
+    Sales are aggregated per customer first, so a hot customer reaches the join as
+    one row. An inner join on the (unique) churned ids keeps that order; a semi
+    join would be pushed below the aggregation.
+    """
+    return sales_per_customer(wh).join(churned_customer_ids(wh), "customer_id", "inner")
 
 
 # ---------------------------------------------------------------------------

@@ -37,8 +37,8 @@ def sales_with_calendar(wh: Warehouse) -> DataFrame:
 def monthly_revenue_by_channel(wh: Warehouse) -> DataFrame:
     """Sales count, revenue, profit and average order value per calendar month and channel."""
     j = sales_with_calendar(wh).join(wh.dim_channel, "channel_id")
-    g = j.groupBy("year", "month", "channel_name").agg(
-        F.first(F.trim("month_name")).alias("month_name"),
+    # month_name follows from (year, month); grouping by it keeps the aggregation hash-based.
+    g = j.groupBy("year", "month", F.trim("month_name").alias("month_name"), "channel_name").agg(
         F.count(F.lit(1)).alias("sales_count"),
         F.sum("revenue").alias("total_revenue"),
         F.sum("gross_profit").alias("total_profit"))
