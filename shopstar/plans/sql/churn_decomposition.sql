@@ -6,3 +6,4 @@ SELECT CAST(3 - (grouping(k.region) + grouping(k.membership_status) + grouping(k
             ELSE count(DISTINCT CASE WHEN f.churn_flag THEN f.customer_id END) / count(DISTINCT f.customer_id) END AS churn_rate
 FROM fact_churn f JOIN dim_customer k USING (customer_id)
 GROUP BY ROLLUP (k.region, k.membership_status, k.income_band)
+HAVING count(DISTINCT f.customer_id) > 0
