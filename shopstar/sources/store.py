@@ -155,6 +155,19 @@ class WarehouseStore:
             return empty_frame(self.spark, schema)
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def append_table(self, df: DataFrame, table: str) -> int:
+        """Append rows to a fact table or the load log as one committed version; returns that version.
+
+        Rows must have the table's stored columns. Loads append through
+        ``load_deliveries``; this is for rows that arrive by other means.
+        """
+        version, live = self.latest()
+        token = self.new_token(version + 1)
+        partition = ["sale_month"] if table == "fact_sales" else None
+        live.setdefault(table, []).append(self.write(df, table, token, partition_by=partition))
+        self.commit(version + 1, live)
+        return version + 1
+
     def warehouse(self, version: int, live: dict[str, list[str]]) -> Warehouse:
         """The tables of a version whose live directories are known."""
         tables = {t: self.read(t, live.get(t, [])) for t in STAR_TABLES}

@@ -102,3 +102,18 @@ def test_half_written_files_are_never_read(spark, sf001, scratch_dir):
     n = committed.fact_sales.count()
     write_uncommitted(spark, fd, root)
     assert WarehouseStore(spark, root).open().fact_sales.count() == n
+
+
+def test_append_table_commits_rows_atomically(spark, scratch_dir):
+    from shopstar.plans.load import create_warehouse
+
+    root = os.path.join(scratch_dir, "wh")
+    create_warehouse(spark, root)
+    store = WarehouseStore(spark, root)
+    rows = spark.createDataFrame([(1, "C1", "P1", 20240105, 1, 1, None, None, None, 7, 202401)],
+                                 "sale_id bigint, customer_id string, product_id string, date_key int, "
+                                 "channel_id int, quantity int, revenue decimal(12,2), cogs decimal(12,2), "
+                                 "gross_profit decimal(12,2), batch_id bigint, sale_month int")
+    v = store.append_table(rows, "fact_sales")
+    wh = store.open()
+    assert wh.version == v and wh.fact_sales.count() == 1 and wh.dim_date.count() == 4018
