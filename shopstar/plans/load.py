@@ -308,14 +308,13 @@ def _typed_accepted(checked: Feeds, accepted: DataFrame) -> Typed:
     return Typed(**out)
 
 
-def check_feeds(spark: SparkSession, store: WarehouseStore, feeds: Feeds) -> Feeds:
-    """Validate every feed row once and keep the parsed rows for the load.
+def check_feeds(spark: SparkSession, store: WarehouseStore, feeds: Feeds, run: str) -> Feeds:
+    """Validate every feed row once and keep the typed rows for the load.
 
-    Each feed is read and parsed once; the checked rows (text, parsed values and
-    broken rules) are written to the load's work folder and everything after
-    reads them from there.
+    Each feed is read and parsed once; the typed rows with a flag telling whether
+    they break any rule are written to the run's work folder, and everything
+    after reads them from there.
     """
-    run = f"run-{uuid.uuid4().hex[:12]}"
 
     def keep(feed: str, checked: DataFrame) -> DataFrame:
         # The load needs the typed columns and whether the row breaks any rule, nothing more.
@@ -407,6 +406,7 @@ def _apply_group(spark: SparkSession, store: WarehouseStore, state: Warehouse, l
     live.setdefault(LOAD_LOG, []).append(store.write(log.coalesce(1), LOAD_LOG, token))
     if commit:
         store.commit(version, live)
+        store.remove_work(token)
     return live
 
 
@@ -444,10 +444,12 @@ def load_deliveries(spark: SparkSession, feeds: Feeds, root: str, *, deliveries_
     if version and not reapply:
         done = state.load_log.select("batch_id").distinct()
         feeds = feeds.only_batches(done, how="left_anti")
-    feeds = check_feeds(spark, store, feeds)
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    feeds = check_feeds(spark, store, feeds, run)
     with _step("plan"):
         plan = plan_deliveries(feeds, checked=True)
     if not plan and version:
+        store.remove_work(run)
         return state
     step = deliveries_per_commit or max(len(plan), 1)
     groups = [plan[i:i + step] for i in range(0, len(plan), step)] or [[]]
@@ -457,6 +459,7 @@ def load_deliveries(spark: SparkSession, feeds: Feeds, root: str, *, deliveries_
         version += 1
         live = _apply_group(spark, store, state, live, version, feeds, group)
         state = store.warehouse(version, live)
+    store.remove_work(run)
     return store.warehouse(version, live) if version else store.open()
 
 
@@ -470,7 +473,7 @@ def write_uncommitted(spark: SparkSession, feeds: Feeds, root: str) -> None:
     state = store.open() if version else empty_warehouse(spark)
     if version:
         feeds = feeds.only_batches(state.load_log.select("batch_id").distinct(), how="left_anti")
-    feeds = check_feeds(spark, store, feeds)
+    feeds = check_feeds(spark, store, feeds, f"run-{uuid.uuid4().hex[:12]}")
     plan = plan_deliveries(feeds, checked=True)
     if plan:
         _apply_group(spark, store, state, live, version + 1, feeds, plan[:1], commit=False)

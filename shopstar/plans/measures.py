@@ -185,8 +185,29 @@ def _dim(wh: Warehouse, table: str) -> DataFrame:
     return d
 
 
+def _month_bounds(spec) -> tuple[int | None, int | None]:
+    """yyyymm bounds of a (low, high) date range, for pruning month partitions of fact_sales."""
+    def month(v):
+        if v is None:
+            return None
+        text = str(v)
+        return int(text[0:4]) * 100 + int(text[5:7])
+    return month(spec[0]), month(spec[1])
+
+
 def _aggregate_group(wh: Warehouse, g: _Group, by: list[str], filters: dict, use_churn_date: bool) -> DataFrame:
     fact = wh.table(g.fact)
+    if g.fact == "fact_sales":
+        # A date range on the calendar also bounds the stored sale_month partitions, which
+        # lets the scan skip whole months instead of reading every file.
+        fact = wh.stored("fact_sales")
+        for attr, spec in filters.items():
+            if isinstance(spec, tuple) and resolve(attr) == ("dim_date", "full_date"):
+                lo, hi = _month_bounds(spec)
+                if lo is not None:
+                    fact = fact.where(F.col("sale_month") >= lo)
+                if hi is not None:
+                    fact = fact.where(F.col("sale_month") <= hi)
     if g.prepare is not None:
         fact = g.prepare(wh, fact)
     rels = dict(RELATIONSHIPS[g.fact])

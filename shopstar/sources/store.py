@@ -138,6 +138,13 @@ class WarehouseStore:
         log.info("wrote work table %s in %.2fs", name, time.monotonic() - start)
         return out
 
+    def remove_work(self, token: str) -> None:
+        """Delete the intermediate results this process wrote under one token (after its commit)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_work/{token}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(path, True)
+
     def read(self, table: str, paths: list[str]) -> DataFrame:
         schema = storage_schema(table)
         if not paths:

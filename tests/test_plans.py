@@ -49,3 +49,11 @@ def test_load_validation_plan_has_no_python(spark, sf001):
 def test_global_rank_is_range_partitioned_not_single_task(spark, sf001):
     plan = plan_of(jobs.rfm_segments(spark, sf001))
     assert "rangepartitioning" in plan
+
+
+def test_date_range_prunes_sale_month_partitions(spark, sf001):
+    from shopstar.plans.measures import slice_measures
+
+    wh = jobs.warehouse(spark, sf001)
+    plan = plan_of(slice_measures(wh, ["sales_revenue"], filters={"full_date": ("2025-03-01", "2025-05-31")}))
+    assert "PartitionFilters: [isnotnull(sale_month" in plan and "202503" in plan
