@@ -9,6 +9,7 @@ job loads every delivery into a warehouse under the session's checkpoint folder
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import uuid
 
@@ -30,6 +31,7 @@ from shopstar.sources.feeds import Feeds, preview_staging as _preview, read_feed
 from shopstar.sources.store import Warehouse, WarehouseStore
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+log = logging.getLogger(__name__)
 
 
 def _abs(data_dir: str) -> str:
@@ -203,7 +205,15 @@ dq_orphans = _over_star(Q.dq_orphans, "dq_orphans")
 dq_nulls = _over_star(Q.dq_nulls, "dq_nulls")
 dq_business_rules = _over_star(Q.dq_business_rules, "dq_business_rules")
 dq_duplicates = _over_star(Q.dq_duplicates, "dq_duplicates")
-dq_report = _over_star(Q.dq_report, "dq_report")
+
+
+def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 checks with PASS or FAIL, written as a report table beside the warehouse and read back."""
+    out = f"{warehouse_root(spark, data_dir)}/reports/dq_report-{uuid.uuid4().hex[:12]}"
+    Q.dq_report(warehouse(spark, data_dir)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 dq_min_rows = _over_star(Q.dq_min_rows, "dq_min_rows")
 dq_sanity = _over_star(Q.dq_sanity, "dq_sanity")
 
@@ -246,9 +256,16 @@ def slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability per churn-feed customer; the fitted model is saved beside the warehouse."""
-    model_path = scratch_dir(spark, "churn-model")
-    scores, _auc = AN.churn_propensity(warehouse(spark, data_dir), model_path=model_path)
+    """Churn probability per churn-feed customer.
+
+    The fitted model is saved beside the warehouse, and its holdout area under
+    the ROC curve is written next to it (``<model>/../metrics``) and logged.
+    """
+    run = scratch_dir(spark, "churn-model")
+    scores, auc = AN.churn_propensity(warehouse(spark, data_dir), model_path=f"{run}/model")
+    spark.createDataFrame([("holdout_auc", float(auc))], "metric string, value double") \
+        .write.mode("errorifexists").json(f"{run}/metrics")
+    log.info("churn model holdout AUC %.4f, model at %s/model", auc, run)
     return scores
 
 

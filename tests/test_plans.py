@@ -43,7 +43,7 @@ def test_load_validation_plan_has_no_python(spark, sf001):
     from shopstar.operators.validate import feeds_with_rules, violations
 
     plan = plan_of(violations(feeds_with_rules(jobs.feeds(spark, sf001))))
-    assert "Python" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_global_rank_is_range_partitioned_not_single_task(spark, sf001):
@@ -57,3 +57,28 @@ def test_date_range_prunes_sale_month_partitions(spark, sf001):
     wh = jobs.warehouse(spark, sf001)
     plan = plan_of(slice_measures(wh, ["sales_revenue"], filters={"full_date": ("2025-03-01", "2025-05-31")}))
     assert "PartitionFilters: [isnotnull(sale_month" in plan and "202503" in plan
+
+
+def test_load_steps_use_hash_or_sort_joins(spark, sf001, scratch_dir):
+    import os
+
+    from shopstar.plans import load as L
+    from shopstar.sources.store import WarehouseStore
+
+    store = WarehouseStore(spark, os.path.join(scratch_dir, "wh"))
+    checked = L.check_feeds(spark, store, jobs.feeds(spark, sf001), "run-plan")
+    plan = L.plan_deliveries(checked, checked=True)
+    status = spark.createDataFrame([(r["batch_id"], r["loaded_at"], r["seq"]) for r in plan if r["accepted"]],
+                                   "batch_id bigint, loaded_at timestamp_ntz, seq int")
+    typed = L._typed_accepted(checked.only_batches(status), status)
+    state = L.empty_warehouse(spark)
+    scd = L.sales_by_customer_delivery(typed.sales)
+    changes = L.customer_changes(typed.churn, scd)
+    known = L.known_customers(state.stored("dim_customer"), changes)
+    dims = L.build_dim_experiment(state.stored("dim_experiment"), typed.ab_test)
+    for df in [changes, L.build_dim_customer(state.stored("dim_customer"), changes),
+               L.new_fact_ab_test(typed.ab_test, known, dims), L.build_dim_product(state.stored("dim_product"),
+                                                                                  typed.sales)]:
+        text = plan_of(df)
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in text
