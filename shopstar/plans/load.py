@@ -41,19 +41,17 @@ from shopstar.operators.conform import typed
 from shopstar.operators.merge import assign_ids, upsert
 from shopstar.operators.validate import delivery_status, feeds_with_rules, sales_customer_keys, with_rules
 from shopstar.schemas import (
-    APPEND_FACTS,
     CALENDAR_END,
     CALENDAR_START,
     LOAD_LOG_COLUMNS,
     SEED_CHANNELS,
     STAR_SCHEMAS,
     STAR_TABLES,
-    star_columns,
 )
 from shopstar.sources.feeds import Feeds
 from shopstar.sources.store import LOAD_LOG, Warehouse, WarehouseStore, empty_frame, storage_schema
 
-# Above this many deliveries in one commit, the load asks for smaller commits.
+# Most deliveries in one commit; the commit's delivery table (one row each) is broadcast.
 BROADCAST_DELIVERIES_LIMIT = 100_000
 
 log = logging.getLogger(__name__)
@@ -350,8 +348,6 @@ def _apply_group(spark: SparkSession, store: WarehouseStore, state: Warehouse, l
     added_paths = {}
     if accepted_rows:
         accepted = status.where("accepted")
-        if len(accepted_rows) > BROADCAST_DELIVERIES_LIMIT:
-            raise ValueError("too many deliveries in one commit; use deliveries_per_commit")
         typed = _typed_accepted(feeds.only_batches(accepted), accepted)
 
         # Per-customer sales summary, shared by the customer build and the A/B filter.
@@ -451,7 +447,8 @@ def load_deliveries(spark: SparkSession, feeds: Feeds, root: str, *, deliveries_
     if not plan and version:
         store.remove_work(run)
         return state
-    step = deliveries_per_commit or max(len(plan), 1)
+    # A commit's delivery table is broadcast, so a commit holds at most this many deliveries.
+    step = min(deliveries_per_commit or len(plan), BROADCAST_DELIVERIES_LIMIT) or 1
     groups = [plan[i:i + step] for i in range(0, len(plan), step)] or [[]]
     for n, group in enumerate(groups):
         if max_commits is not None and n >= max_commits:
