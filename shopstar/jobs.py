@@ -43,8 +43,43 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/shopstar-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Hash of the library's own source and SQL files: a warehouse built by other code is not reused."""
+    if not _CODE_FINGERPRINT:
+        h = hashlib.sha1(shopstar.__version__.encode())
+        base = os.path.dirname(os.path.abspath(shopstar.__file__))
+        for dirpath, dirnames, filenames in sorted(os.walk(base)):
+            dirnames.sort()
+            for name in sorted(filenames):
+                if name.endswith((".py", ".sql")):
+                    h.update(name.encode())
+                    with open(os.path.join(dirpath, name), "rb") as fh:
+                        h.update(fh.read())
+        _CODE_FINGERPRINT.append(h.hexdigest())
+    return _CODE_FINGERPRINT[0]
+
+
+def data_fingerprint(data_dir: str) -> str:
+    """The folder plus, for local folders, the size and time of each feed file."""
+    parts = [_abs(data_dir)]
+    if "://" not in data_dir:
+        for t in ("sales_raw", "churn_raw", "ab_test_raw"):
+            path = os.path.join(data_dir, f"{t}.parquet")
+            for dirpath, _, filenames in os.walk(path) if os.path.isdir(path) else [("", [], [path])]:
+                for name in sorted(filenames):
+                    full = os.path.join(dirpath, name) if dirpath else name
+                    if os.path.exists(full):
+                        st = os.stat(full)
+                        parts.append(f"{full}:{st.st_size}:{int(st.st_mtime)}")
+    return "|".join(parts)
+
+
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha1(f"{_abs(data_dir)}|{shopstar.__version__}".encode()).hexdigest()[:16]
+    """Where the warehouse loaded from data_dir lives: keyed by the data and by this code."""
+    key = hashlib.sha1(f"{data_fingerprint(data_dir)}|{code_fingerprint()}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/shopstar-warehouse/{key}"
 
 
