@@ -271,6 +271,7 @@ ab_lift_by_experiment = _over_star(D.ab_lift_by_experiment, "ab_lift_by_experime
 ab_conversion_trend = _over_star(D.ab_conversion_trend, "ab_conversion_trend")
 ab_confidence_intervals = _over_star(D.ab_confidence_intervals, "ab_confidence_intervals")
 ab_lift_with_intervals = _over_star(D.ab_lift_with_intervals, "ab_lift_with_intervals")
+experiment_revenue_per_user = _over_star(D.experiment_revenue_per_user, "experiment_revenue_per_user")
 
 rfm_segments = _over_star(AN.rfm_segments, "rfm_segments")
 customer_segments_kmeans = _over_star(AN.customer_segments_kmeans, "customer_segments_kmeans")
@@ -316,6 +317,7 @@ product_name_conflicts = _with_feeds(PR.product_name_conflicts, "product_name_co
 sales_region_conflicts = _with_feeds(PR.sales_region_conflicts, "sales_region_conflicts")
 late_sales_by_delivery = _with_feeds(PR.late_sales_by_delivery, "late_sales_by_delivery")
 customer_upsert_counts = _with_feeds(PR.customer_upsert_counts, "customer_upsert_counts")
+channel_mix_by_sale_region = _with_feeds(PR.channel_mix_by_sale_region, "channel_mix_by_sale_region")
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

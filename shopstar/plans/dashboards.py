@@ -333,3 +333,26 @@ def ab_lift_with_intervals(wh: Warehouse) -> DataFrame:
          .withColumn("lift_margin", F.lit(Z95) * F.sqrt(var))
     return g.withColumn("significant", F.abs("lift") > F.col("lift_margin")).orderBy("experiment_name")
 
+
+
+def experiment_revenue_per_user(wh: Warehouse) -> DataFrame:
+    """A/B revenue per distinct user in each group, the difference and its 95% margin.
+
+    Revenue is first summed per (experiment, group, user), then averaged over
+    users with its sample variance; the margin is 1.96 * sqrt(var_t/n_t + var_c/n_c).
+    Experiments missing a group are absent.
+    """
+    per_user = _ab(wh).groupBy("experiment_name", "group_name", "user_id").agg(
+        F.sum(F.col("revenue").cast("double")).alias("rev"))
+    g = per_user.groupBy("experiment_name").agg(
+        F.count_if(F.col("group_name") == "control").alias("control_users"),
+        F.count_if(F.col("group_name") == "treatment").alias("treatment_users"),
+        F.avg(F.when(F.col("group_name") == "control", F.col("rev"))).alias("control_rpu"),
+        F.avg(F.when(F.col("group_name") == "treatment", F.col("rev"))).alias("treatment_rpu"),
+        F.var_samp(F.when(F.col("group_name") == "control", F.col("rev"))).alias("_vc"),
+        F.var_samp(F.when(F.col("group_name") == "treatment", F.col("rev"))).alias("_vt"))
+    g = g.where((F.col("control_users") > 0) & (F.col("treatment_users") > 0))
+    margin = F.lit(Z95) * F.sqrt(F.col("_vc") / F.col("control_users") + F.col("_vt") / F.col("treatment_users"))
+    return g.select("experiment_name", "control_users", "treatment_users", "control_rpu", "treatment_rpu",
+                    (F.col("treatment_rpu") - F.col("control_rpu")).alias("rpu_lift"),
+                    margin.alias("lift_margin")).orderBy("experiment_name")

@@ -8,6 +8,7 @@ overrides without changing it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from shopstar.functions import parse as P
@@ -171,3 +172,20 @@ def customer_upsert_counts(feeds: Feeds, wh: Warehouse) -> DataFrame:
         *[F.coalesce(c, zero).cast("bigint").alias(c) for c in
           ["inserted_from_churn", "updated", "inserted_from_sales", "churn_inserted", "churn_updated"]],
     ).orderBy("batch_id")
+
+
+def channel_mix_by_sale_region(feeds: Feeds, wh: Warehouse) -> DataFrame:
+    """Each channel's share of revenue per region of the sale, over the sales the load appended.
+
+    The sales fact does not keep the region a sale was made in (customers carry
+    their own region), so this reads the loaded deliveries' sales rows: those of
+    loaded deliveries with a non-blank channel, exactly the rows the fact holds.
+    """
+    s = conform_sales(accepted_rows(feeds, wh).sales.drop("seq")).where(F.col("channel").isNotNull())
+    g = s.groupBy("region", F.col("channel").alias("channel_name")).agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("revenue").alias("revenue"))
+    # One row per region and channel: the per-region total is a window over a small aggregate.
+    total = F.sum("revenue").over(Window.partitionBy("region"))
+    return g.select("region", "channel_name", "sales_count", F.col("revenue").cast(MONEY_SUM).alias("revenue"),
+                    F.try_divide(F.col("revenue").cast(T.DoubleType()), total.cast(T.DoubleType()))
+                    .alias("revenue_share")).orderBy("region", "channel_name")
