@@ -28,7 +28,7 @@ from shopstar.operators.conform import conform_sales
 from shopstar.schemas import STAR_TABLES
 from shopstar.session import checkpoint_root
 from shopstar.sources.feeds import Feeds, preview_staging as _preview, read_feeds, stage_feeds as _stage
-from shopstar.sources.store import Warehouse, WarehouseStore
+from shopstar.sources.store import ConcurrentCommit, Warehouse, WarehouseStore
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 log = logging.getLogger(__name__)
@@ -95,7 +95,11 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         store = WarehouseStore(spark, root)
         wh = store.open()
         if wh is None:
-            wh = L.load_deliveries(spark, feeds(spark, data_dir), root)
+            try:
+                wh = L.load_deliveries(spark, feeds(spark, data_dir), root)
+            except ConcurrentCommit:
+                # Another process loaded the same data with the same code first: use its warehouse.
+                wh = store.open()
         _WAREHOUSES[key] = wh
     return _WAREHOUSES[key]
 

@@ -74,6 +74,10 @@ class Warehouse:
         raise AttributeError(name)
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another load committed the version this load was about to commit."""
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -105,10 +109,25 @@ class WarehouseStore:
             live.setdefault(row["table"], []).append(row["path"])
         return int(top), {k: sorted(v) for k, v in live.items()}
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def commit(self, version: int, live: dict[str, list[str]]) -> None:
+        """Publish a version: write its manifest to a hidden folder, then rename it into place.
+
+        The rename fails when the version already exists, so of two loads racing
+        for one version exactly one commits; the other gets ConcurrentCommit.
+        """
         rows = [(t, p) for t, paths in sorted(live.items()) for p in paths]
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_commits/version={version:08d}"))
+        staged = f"{self.root}/_commits/_pending-{uuid.uuid4().hex}"
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(staged)
+        src, fs = self._fs(staged)
+        dst, _ = self._fs(f"{self.root}/_commits/version={version:08d}")
+        if fs.exists(dst) or not fs.rename(src, dst):
+            fs.delete(src, True)
+            raise ConcurrentCommit(f"version {version} of {self.root} was committed by another load")
 
     @staticmethod
     def new_token(version: int) -> str:
@@ -140,9 +159,7 @@ class WarehouseStore:
 
     def remove_work(self, token: str) -> None:
         """Delete the intermediate results this process wrote under one token (after its commit)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_work/{token}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        path, fs = self._fs(f"{self.root}/_work/{token}")
         fs.delete(path, True)
 
     def read(self, table: str, paths: list[str]) -> DataFrame:

@@ -117,3 +117,18 @@ def test_append_table_commits_rows_atomically(spark, scratch_dir):
     v = store.append_table(rows, "fact_sales")
     wh = store.open()
     assert wh.version == v and wh.fact_sales.count() == 1 and wh.dim_date.count() == 4018
+
+
+def test_a_version_commits_once(spark, scratch_dir):
+    import pytest
+
+    from shopstar.plans.load import create_warehouse
+    from shopstar.sources.store import ConcurrentCommit
+
+    root = os.path.join(scratch_dir, "wh")
+    create_warehouse(spark, root)
+    store = WarehouseStore(spark, root)
+    version, live = store.latest()
+    with pytest.raises(ConcurrentCommit):
+        store.commit(version, live)
+    assert store.latest() == (version, live)
