@@ -42,3 +42,16 @@ def test_staging_round_trip_counts_rows_per_delivery(spark, sf001, scratch_dir):
         assert df.columns == fd.get(feed).columns
     assert counts.groupBy().sum("staged_rows").first()[0] == sum(fd.get(f).count() for f in ("sales", "churn",
                                                                                                 "ab_test"))
+
+
+def test_small_single_file_feeds_are_spread_and_many_files_are_not(spark, sf001, scratch_dir):
+    from shopstar.sources.feeds import spread
+
+    path = f"{sf001}/sales_raw.parquet"
+    one = spark.read.parquet(path)
+    spread_one = spread(spark, one, path)
+    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = os.path.join(scratch_dir, "many")
+    one.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
+    many_df = spark.read.parquet(many)
+    assert spread(spark, many_df, many) is many_df
