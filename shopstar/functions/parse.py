@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from shopstar.schemas import MONEY
 
 # Accepted text forms of the typed feed fields.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# yyyy-mm-dd with a year from 0001 to 9999 (there is no calendar year 0).
+DATE_PATTERN = r"^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]+)?$"
 

@@ -4,7 +4,7 @@
 -- Rules: too_long, missing, bad_type, out_of_range, bad_value, duplicate_key, no_first_seen.
 stg_sales AS (
   SELECT *,
-    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END AS p_order_date,
+    CASE WHEN regexp_full_match(order_date, '([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END AS p_order_date,
     CASE WHEN regexp_full_match(quantity, '-?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS p_quantity,
     CASE WHEN regexp_full_match(revenue, '-?[0-9]{1,10}(\.[0-9]+)?') THEN TRY_CAST(revenue AS DECIMAL(12,2)) END AS p_revenue,
     CASE WHEN regexp_full_match(cost, '-?[0-9]{1,10}(\.[0-9]+)?') THEN TRY_CAST(cost AS DECIMAL(12,2)) END AS p_cost,
@@ -31,8 +31,8 @@ chk_sales AS (
 ),
 stg_churn AS (
   SELECT *,
-    CASE WHEN regexp_full_match(last_order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(last_order_date AS DATE) END AS p_last_order_date,
-    CASE WHEN regexp_full_match(churn_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(churn_date AS DATE) END AS p_churn_date,
+    CASE WHEN regexp_full_match(last_order_date, '([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(last_order_date AS DATE) END AS p_last_order_date,
+    CASE WHEN regexp_full_match(churn_date, '([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(churn_date AS DATE) END AS p_churn_date,
     CASE WHEN regexp_full_match(num_orders, '-?[0-9]+') THEN TRY_CAST(num_orders AS INTEGER) END AS p_num_orders,
     CASE WHEN regexp_full_match(total_spend, '-?[0-9]{1,10}(\.[0-9]+)?') THEN TRY_CAST(total_spend AS DECIMAL(12,2)) END AS p_total_spend,
     CASE WHEN regexp_full_match(engagement_score, '-?[0-9]{1,10}(\.[0-9]+)?') THEN TRY_CAST(engagement_score AS DECIMAL(14,4)) END AS p_engagement_wide,
@@ -64,7 +64,7 @@ chk_churn AS (
 ),
 stg_ab AS (
   SELECT *,
-    CASE WHEN regexp_full_match(conversion_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(conversion_date AS DATE) END AS p_conversion_date,
+    CASE WHEN regexp_full_match(conversion_date, '([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(conversion_date AS DATE) END AS p_conversion_date,
     CASE WHEN regexp_full_match(revenue, '-?[0-9]{1,10}(\.[0-9]+)?') THEN TRY_CAST(revenue AS DECIMAL(12,2)) END AS p_revenue
   FROM ab_test_raw
 ),
