@@ -70,25 +70,13 @@ def _signatures(size: int):
 def _sets(size: int):
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch, size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), sets], ["node", "shingles"])
+            sets = shingle_sets(batch, size)
+            ends = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), lists], ["node", "shingles"])
     return give
 
 
-def _confirm(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("left"), batch.column("right"), strict=True):
-                a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([a, b])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return confirm
-
-
 def _similar(percent: int):
     """Two documents may reach the similarity by their set sizes and one-bit signatures (columns n, bits1, bits2 of l and r)."""
     agree = 128 - F.bit_count(F.col("l.bits1").bitwiseXOR(F.col("r.bits1"))) - F.bit_count(F.col("l.bits2").bitwiseXOR(F.col("r.bits2")))
@@ -106,7 +94,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     only nodes that stay outside the bucket's main group are then compared with the rest of it, so that a large group of
     copies costs one comparison a copy and still no link between groups is missed.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     signed = saved(texts.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, mark1 long, mark2 long, bits1 long, bits2 long, bands array<long>"), "signatures")
     same = ["n_shingles", "mark1", "mark2"]
@@ -120,7 +107,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .where((100 * F.least("n", "rn") >= percent * F.greatest("n", "rn")) & (128 - F.bit_count(F.col("bits1").bitwiseXOR(F.col("r1"))) - F.bit_count(F.col("bits2").bitwiseXOR(F.col("r2"))) >= LEAST_AGREEING))
              .select(F.col("to").alias("a"), F.col("node").alias("b")).distinct())
     tried = saved(first, "pairs")
-    links = saved(_confirmed(spark, texts, tried, shingle_words, percent), "links")
+    links = saved(_confirmed(texts, tried, shingle_words, percent), "links")
     groups = connected_components(links)
 
     placed = (buckets.drop("r").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -132,7 +119,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rest = (outside.alias("l").join(open_buckets.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("l.component") != F.col("r.component")) & _similar(percent))
             .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
     rest = saved(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = saved(_confirmed(spark, texts, rest, shingle_words, percent), "links")
+    more = saved(_confirmed(texts, rest, shingle_words, percent), "links")
     groups = saved(connected_components(links.union(more)), "components")
 
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
@@ -140,13 +127,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept")))
 
 
-def _confirmed(spark: SparkSession, texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    sets = saved(texts.join(small(wanted, 16), "doc_id", "left_semi").mapInArrow(_sets(size), "node long, shingles binary"), "sets")
+    sets = saved(texts.join(small(wanted, 16), "doc_id", "left_semi").mapInArrow(_sets(size), "node long, shingles array<long>"), "sets")
     both = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a"))
-    return both.select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long")
+    common = F.size(F.array_intersect("left", "right"))
+    return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
