@@ -22,8 +22,8 @@ from shopstar.llm.words import NOT_SPACE, Texts, mix, sequences, slices
 #: 32 bands of 4 coordinates miss a pair of similarity 0.8 with probability (1 - 0.8**4)**32 < 1e-7.
 BANDS, BAND_ROWS = 32, 4
 SLOTS = 1 << 20
-#: Pairs whose 128 one-bit coordinates agree in fewer than this many places are not compared: at similarity 0.8, 115 agree on average, and fewer than 80 with probability below 1e-12.
-LEAST_AGREEING = 80
+#: Pairs whose 128 one-bit coordinates agree in fewer than this many places are not compared: at similarity 0.8, 115 agree on average, and fewer than 96 with probability below 1e-6.
+LEAST_AGREEING = 96
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -90,9 +90,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     one row per document. Words are runs without white space, with A-Z lower-cased. A null, empty or blank text has no
     shingles and no links; a shorter text is one shingle. Other columns of `docs` are ignored. An empty table gives no rows.
 
-    Documents with equal sets are one node. In each bucket all nodes are first compared with the bucket's smallest node;
-    only nodes that stay outside the bucket's main group are then compared with the rest of it, so that a large group of
-    copies costs one comparison a copy and still no link between groups is missed.
+    Documents with equal sets are one node. In each bucket all nodes are first compared with one of them, drawn anew for
+    every bucket, so that a group of many near copies grows together from a few comparisons each; only nodes that stay
+    outside the bucket's main group are then compared with all others in it, so that no link between groups is missed.
     """
     texts = docs.select("doc_id", "text")
     signed = saved(texts.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, mark1 long, mark2 long, bits1 long, bits2 long, bands array<long>"), "signatures")
@@ -100,12 +100,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = saved(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "classes")
     nodes = signed.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
     banded = nodes.select(F.explode("bands").alias("band"), F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits1", "bits2").alias("x"))
-    shared = banded.groupBy("band").agg(F.min("x").alias("r"), F.count("*").alias("members")).where("members > 1")
+    shared = banded.groupBy("band").agg(F.min_by("x", F.xxhash64("x.node", "band")).alias("r"), F.count("*").alias("members")).where("members > 1")
     buckets = saved(banded.join(shared, "band").select("band", "x.*", "r"), "buckets")
 
     first = (buckets.alias("l").where("l.node != l.r.node").select("l.*", F.col("r.node").alias("to"), F.col("r.n").alias("rn"), F.col("r.bits1").alias("r1"), F.col("r.bits2").alias("r2"))
              .where((100 * F.least("n", "rn") >= percent * F.greatest("n", "rn")) & (128 - F.bit_count(F.col("bits1").bitwiseXOR(F.col("r1"))) - F.bit_count(F.col("bits2").bitwiseXOR(F.col("r2"))) >= LEAST_AGREEING))
-             .select(F.col("to").alias("a"), F.col("node").alias("b")).distinct())
+             .select(F.least("to", "node").alias("a"), F.greatest("to", "node").alias("b")).distinct())
     tried = saved(first, "pairs")
     links = saved(_confirmed(texts, tried, shingle_words, percent), "links")
     groups = connected_components(links)
