@@ -15,9 +15,10 @@ from shopstar.schemas import MONEY
 
 # Accepted text forms of the typed feed fields.
 # yyyy-mm-dd with a year from 0001 to 9999 (there is no calendar year 0).
-DATE_PATTERN = r"^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]+)?$"
+# \A and \z: '$' would also match before a final line break.
+DATE_PATTERN = r"\A([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DECIMAL_PATTERN = r"\A-?[0-9]{1,10}(\.[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:
@@ -69,6 +70,12 @@ def parse_decimal(c: str | Column, dtype: T.DecimalType = MONEY) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(dtype))
 
 
+def negative(c: str | Column) -> Column:
+    """True for decimal text below zero, judged before rounding: -0.004 is negative."""
+    c = col(c)
+    return c.rlike(DECIMAL_PATTERN) & c.rlike(r"\A-.*[1-9]")
+
+
 def flag(c: str | Column) -> Column:
     """The feeds' boolean convention: exactly the text '1' is true, anything else false."""
     return F.coalesce(col(c) == F.lit("1"), F.lit(False))

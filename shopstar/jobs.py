@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import shopstar
 from shopstar.plans import analytics as AN
 from shopstar.plans import dashboards as D
 from shopstar.plans import load as L
@@ -43,44 +42,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/shopstar-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_CODE_FINGERPRINT: list[str] = []
-
-
-def code_fingerprint() -> str:
-    """Hash of the library's own source and SQL files: a warehouse built by other code is not reused."""
-    if not _CODE_FINGERPRINT:
-        h = hashlib.sha1(shopstar.__version__.encode())
-        base = os.path.dirname(os.path.abspath(shopstar.__file__))
-        for dirpath, dirnames, filenames in sorted(os.walk(base)):
-            dirnames.sort()
-            for name in sorted(filenames):
-                if name.endswith((".py", ".sql")):
-                    h.update(name.encode())
-                    with open(os.path.join(dirpath, name), "rb") as fh:
-                        h.update(fh.read())
-        _CODE_FINGERPRINT.append(h.hexdigest())
-    return _CODE_FINGERPRINT[0]
-
-
-def data_fingerprint(data_dir: str) -> str:
-    """The folder plus, for local folders, the size and time of each feed file."""
-    parts = [_abs(data_dir)]
-    if "://" not in data_dir:
-        for t in ("sales_raw", "churn_raw", "ab_test_raw"):
-            path = os.path.join(data_dir, f"{t}.parquet")
-            for dirpath, _, filenames in os.walk(path) if os.path.isdir(path) else [("", [], [path])]:
-                for name in sorted(filenames):
-                    full = os.path.join(dirpath, name) if dirpath else name
-                    if os.path.exists(full):
-                        st = os.stat(full)
-                        parts.append(f"{full}:{st.st_size}:{int(st.st_mtime)}")
-    return "|".join(parts)
-
-
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    """Where the warehouse loaded from data_dir lives: keyed by the data and by this code."""
-    key = hashlib.sha1(f"{data_fingerprint(data_dir)}|{code_fingerprint()}".encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/shopstar-warehouse/{key}"
+    """Where the warehouse loaded from data_dir lives: keyed by the folder's location alone, so that it outlives new files."""
+    location = _abs(data_dir).removeprefix("file://").rstrip("/")
+    return f"{checkpoint_root(spark)}/shopstar-warehouse/{hashlib.sha1(location.encode()).hexdigest()[:16]}"
 
 
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
@@ -88,20 +53,24 @@ def feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The star loaded from every delivery under data_dir (loaded once, then reused)."""
-    root = warehouse_root(spark, data_dir)
+    """The star of every delivery under data_dir; deliveries that its load log lacks are applied first."""
+    root, delivered = warehouse_root(spark, data_dir), feeds(spark, data_dir)
     key = (id(spark), root)
-    if key not in _WAREHOUSES:
-        store = WarehouseStore(spark, root)
-        wh = store.open()
-        if wh is None:
-            try:
-                wh = L.load_deliveries(spark, feeds(spark, data_dir), root)
-            except ConcurrentCommit:
-                # Another process loaded the same data with the same code first: use its warehouse.
-                wh = store.open()
-        _WAREHOUSES[key] = wh
-    return _WAREHOUSES[key]
+    wh = _WAREHOUSES.get(key) or WarehouseStore(spark, root).open()
+    while wh is None or _pending(delivered, wh):
+        try:
+            wh = L.load_deliveries(spark, delivered, root)
+            break
+        except ConcurrentCommit:
+            # Another process is loading too: go on from what it has committed.
+            wh = WarehouseStore(spark, root).open()
+    _WAREHOUSES[key] = wh
+    return wh
+
+
+def _pending(delivered: Feeds, wh: Warehouse) -> bool:
+    ids = delivered.sales.select("batch_id").union(delivered.churn.select("batch_id")).union(delivered.ab_test.select("batch_id"))
+    return not ids.distinct().join(wh.load_log.select("batch_id"), "batch_id", "left_anti").isEmpty()
 
 
 # ---------------------------------------------------------------------------

@@ -81,9 +81,9 @@ def _missing(feed: str) -> Column:
 
 
 def _type_ok(c: str, kind: str) -> Column:
-    # Dates and integers fail exactly when parsing fails; decimals are judged on their
-    # text form, since a large but well-formed score is out of range, not mistyped.
-    if kind == "dec":
+    # A value fails exactly when parsing fails, as money does that no longer fits once rounded.
+    # Only a large but well-formed score is out of range, not mistyped.
+    if c == "engagement_score":
         return P.decimal_text_ok(c)
     return _p(c).isNotNull()
 
@@ -94,10 +94,10 @@ def _bad_type(feed: str) -> Column:
 
 def _out_of_range(feed: str) -> Column:
     if feed == "sales":
-        return _any([_outside_calendar("order_date"), _p("quantity") <= 0, _p("revenue") < 0])
+        return _any([_outside_calendar("order_date"), _p("quantity") <= 0, P.negative("revenue")])
     if feed == "churn":
         score = F.col("engagement_score")
-        return _any([_outside_calendar("churn_date"), _p("total_spend") < 0,
+        return _any([_outside_calendar("churn_date"), P.negative("total_spend"),
                      score.rlike(P.DECIMAL_PATTERN) & (score.try_cast("decimal(14,4)") >= 1000)])
     return _outside_calendar("conversion_date")
 

@@ -49,10 +49,7 @@ from shopstar.schemas import (
     STAR_TABLES,
 )
 from shopstar.sources.feeds import Feeds
-from shopstar.sources.store import LOAD_LOG, Warehouse, WarehouseStore, empty_frame, storage_schema
-
-# Most deliveries in one commit; the commit's delivery table (one row each) is broadcast.
-BROADCAST_DELIVERIES_LIMIT = 100_000
+from shopstar.sources.store import LOAD_LOG, Warehouse, WarehouseStore, empty_frame, max_id_key, storage_schema
 
 log = logging.getLogger(__name__)
 
@@ -298,8 +295,7 @@ def new_fact_ab_test(ab_test: DataFrame, known: DataFrame, dim_experiment: DataF
 # ---------------------------------------------------------------------------
 def _typed_accepted(checked: Feeds, accepted: DataFrame) -> Typed:
     """Typed rows of the accepted deliveries with their load order (from rows validated earlier)."""
-    # One row per delivery of this commit: a size bounded by the number of deliveries.
-    acc = F.broadcast(accepted.select("batch_id", "seq", "loaded_at"))
+    acc = accepted.select("batch_id", "seq", "loaded_at")
     out = {}
     for feed, df in checked.items():
         out[feed] = df.drop("loaded_at", "violating").join(acc, "batch_id", "inner")
@@ -393,7 +389,7 @@ def _apply_group(spark: SparkSession, store: WarehouseStore, state: Warehouse, l
             added[t] = {r["batch_id"]: r["n"] for r in rows}
             tops = [r["top"] for r in rows if r["top"] is not None]
             if tops:
-                live[_watermark_key(t)] = [str(max(tops))]
+                live[max_id_key(t)] = [str(max(tops))]
     log = spark.createDataFrame(
         [(r["batch_id"], r["loaded_at"], "loaded" if r["accepted"] else "rejected", r["sales_rows"],
           r["churn_rows"], r["ab_rows"], r["violating_rows"], added["fact_sales"].get(r["batch_id"], 0),
@@ -406,13 +402,9 @@ def _apply_group(spark: SparkSession, store: WarehouseStore, state: Warehouse, l
     return live
 
 
-def _watermark_key(table: str) -> str:
-    return f"@max_id:{table}"
-
-
 def _id_watermark(live: dict[str, list[str]], state: Warehouse, table: str, id_col: str) -> int:
     """Largest id in use: from the manifest, or by scanning the table when the manifest lacks it."""
-    key = _watermark_key(table)
+    key = max_id_key(table)
     if key in live:
         return int(live[key][0])
     return _max_or(state.stored(table), id_col)
@@ -447,8 +439,7 @@ def load_deliveries(spark: SparkSession, feeds: Feeds, root: str, *, deliveries_
     if not plan and version:
         store.remove_work(run)
         return state
-    # A commit's delivery table is broadcast, so a commit holds at most this many deliveries.
-    step = min(deliveries_per_commit or len(plan), BROADCAST_DELIVERIES_LIMIT) or 1
+    step = deliveries_per_commit or len(plan) or 1
     groups = [plan[i:i + step] for i in range(0, len(plan), step)] or [[]]
     for n, group in enumerate(groups):
         if max_commits is not None and n >= max_commits:

@@ -89,7 +89,7 @@ def accepted_deliveries(wh: Warehouse) -> DataFrame:
 
 
 def accepted_rows(feeds: Feeds, wh: Warehouse) -> Feeds:
-    acc = F.broadcast(accepted_deliveries(wh).select("batch_id", "seq"))
+    acc = accepted_deliveries(wh).select("batch_id", "seq")
     return feeds.map(lambda f, df: df.join(acc, "batch_id"))
 
 

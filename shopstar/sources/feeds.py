@@ -58,41 +58,12 @@ def _to_staging(feed: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-# Feeds smaller than this (bytes on disk) and stored in few files are spread over the cores.
-SPREAD_BELOW_BYTES = 2 * 1024 ** 3
-
-
-def _bytes_on_disk(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
-
-
-def spread(spark: SparkSession, df: DataFrame, path: str | None = None) -> DataFrame:
-    """Redistribute a small feed stored in fewer files than the session's parallelism.
-
-    Parquet splits at row groups, so a feed delivered as one file with one row
-    group is read by one task however many splits Spark plans, and every
-    row-wise step after it (validation, typing) would run in that task. Large
-    feeds are left exactly as Spark splits them: reshuffling them would cost a
-    full extra exchange of the raw data.
-    """
-    target = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= target:
-        return df
-    if path is not None and _bytes_on_disk(spark, path) >= SPREAD_BELOW_BYTES:
-        return df
-    # Hash on all columns: deterministic on retry, and no sort as round-robin needs.
-    return df.repartition(target, *df.columns)
-
-
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """Read the three delivered feeds (Parquet tables sales_raw, churn_raw, ab_test_raw) under data_dir."""
     base = data_dir.rstrip("/")
     out = {}
     for feed in FEEDS:
-        path = f"{base}/{FEED_TABLES[feed]}.parquet"
-        out[feed] = spread(spark, _to_staging(feed, spark.read.parquet(path)), path)
+        out[feed] = _to_staging(feed, spark.read.parquet(f"{base}/{FEED_TABLES[feed]}.parquet"))
     return Feeds(**out)
 
 
@@ -110,7 +81,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, batch_id: int, load
     bulk COPY does. With ``by_name`` the header decides which column is which and
     missing columns become ''. Malformed lines fail the read.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
     if by_name:
         raw = reader.option("inferSchema", False).csv(path)
         present = set(raw.columns)

@@ -19,7 +19,6 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -35,10 +34,16 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 LOAD_LOG = "load_log"
+FACT_IDS = {"fact_sales": "sale_id", "fact_ab_test": "ab_test_id"}
 
 log = logging.getLogger(__name__)
 
 
+def max_id_key(table: str) -> str:
+    """Manifest entry of the largest id in use in a table."""
+    return f"@max_id:{table}"
+
+
 def storage_schema(table: str) -> T.StructType:
     """Declared columns plus the lineage columns the table keeps in storage."""
     if table == LOAD_LOG:
@@ -166,18 +171,10 @@ class WarehouseStore:
         schema = storage_schema(table)
         if not paths:
             return empty_frame(self.spark, schema)
-        # Each commit directory is read on its own, so partition columns (sale_month)
-        # are discovered below it whatever folder it lives in; the parts are unioned.
-        parts = []
-        for p in paths:
-            try:
-                parts.append(self.spark.read.schema(schema).parquet(p).select(*[f.name for f in schema.fields]))
-            except AnalysisException:
-                # A committed but empty write may leave no directory behind.
-                continue
-        if not parts:
-            return empty_frame(self.spark, schema)
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        # One scan for all commits; the base path makes sale_month a partition column below each.
+        # A committed folder that is gone fails the read.
+        stored = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return stored.select(*[f.name for f in schema.fields])
 
     def append_table(self, df: DataFrame, table: str) -> int:
         """Append rows to a fact table or the load log as one committed version; returns that version.
@@ -188,7 +185,12 @@ class WarehouseStore:
         version, live = self.latest()
         token = self.new_token(version + 1)
         partition = ["sale_month"] if table == "fact_sales" else None
-        live.setdefault(table, []).append(self.write(df, table, token, partition_by=partition))
+        added = self.write(df, table, token, partition_by=partition)
+        live.setdefault(table, []).append(added)
+        # Later loads continue above these rows' ids; without a mark they look at the table itself.
+        if (mark := max_id_key(table)) in live:
+            top = self.read(table, [added]).agg(F.max(FACT_IDS[table])).first()[0]
+            live[mark] = [str(max(int(live[mark][0]), top or 0))]
         self.commit(version + 1, live)
         return version + 1
 

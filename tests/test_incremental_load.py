@@ -132,3 +132,46 @@ def test_a_version_commits_once(spark, scratch_dir):
     with pytest.raises(ConcurrentCommit):
         store.commit(version, live)
     assert store.latest() == (version, live)
+
+
+def test_ids_stay_unique_when_a_load_follows_appended_rows(spark, scratch_dir):
+    from tests.builders import at, feeds
+
+    root = os.path.join(scratch_dir, "wh")
+    first = feeds(spark, sales=[{"batch_id": 1, "loaded_at": at(0)}])
+    load_deliveries(spark, first, root)
+    store = WarehouseStore(spark, root)
+    store.append_table(store.open().stored("fact_sales").selectExpr("* except (sale_id)", "sale_id + 1 as sale_id"), "fact_sales")
+    both = feeds(spark, sales=[{"batch_id": 1, "loaded_at": at(0)}, {"batch_id": 2, "loaded_at": at(1)}])
+    ids = [r["sale_id"] for r in load_deliveries(spark, both, root).fact_sales.collect()]
+    assert len(ids) == len(set(ids)) == 3
+
+
+def test_a_missing_committed_folder_fails_the_read(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from shopstar.plans.load import create_warehouse
+
+    store = WarehouseStore(spark, os.path.join(scratch_dir, "wh"))
+    create_warehouse(spark, store.root)
+    version, live = store.latest()
+    store.commit(version + 1, {**live, "fact_churn": [store.path("fact_churn", "gone")]})
+    with pytest.raises(AnalysisException):
+        store.open()
+
+
+def test_new_deliveries_reach_the_reports_of_the_same_folder(spark, scratch_dir):
+    from shopstar import jobs
+    from tests.builders import at, feeds
+
+    def deliver(mode, batch):
+        made = feeds(spark, sales=[{"batch_id": batch, "loaded_at": at(batch)}], churn=[{"batch_id": batch, "loaded_at": at(batch)}], ab=[{"batch_id": batch, "loaded_at": at(batch)}])
+        for table, df in (("sales_raw", made.sales), ("churn_raw", made.churn), ("ab_test_raw", made.ab_test.withColumnRenamed("ab_group", "group"))):
+            df.write.mode(mode).parquet(f"{scratch_dir}/{table}.parquet")
+
+    deliver("errorifexists", 1)
+    assert jobs.warehouse(spark, scratch_dir).fact_sales.count() == 1
+    deliver("append", 2)
+    wh = jobs.warehouse(spark, f"file://{scratch_dir}")
+    assert wh.fact_sales.count() == 2 and wh.version == 2 and jobs.monthly_revenue_by_channel(spark, scratch_dir).first()["sales_count"] == 2

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from shopstar.operators.merge import assign_ids, insert_if_absent, upsert
-from shopstar.operators.rank import rows_before
+from shopstar.operators.rank import rank_score
 
 
 def test_upsert_overwrites_listed_columns_even_with_null(spark):
@@ -38,16 +41,31 @@ def test_assign_ids_follow_bucket_then_order(spark):
     assert got == {"z": 11, "a": 12, "b": 13, "c": 14}
 
 
+def scores(values):
+    known = sorted(v for v in values if v is not None)
+    return [1 + 5 * (bisect_left(known, v) if v is not None else len(known)) // len(values) for v in values]
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=1, max_size=40))
-def test_rows_before_counts_strictly_smaller_values(spark, values):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v int")
-    got = {r["i"]: r["w"] for r in rows_before(df, "v", "w", num_ranges=3).collect()}
-    non_null = [v for v in values if v is not None]
-    for i, v in enumerate(values):
-        expected = sum(1 for x in non_null if x < v) if v is not None else len(non_null)
-        assert got[i] == expected
-    got_desc = {r["i"]: r["w"] for r in rows_before(df, "v", "w", descending=True, num_ranges=2).collect()}
-    for i, v in enumerate(values):
-        expected = sum(1 for x in non_null if x > v) if v is not None else len(non_null)
-        assert got_desc[i] == expected
+def test_rank_score_counts_strictly_smaller_values(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v int")
+    got = dict(df.select("i", rank_score(df, "v")).collect())
+    assert [min(5, s) for s in scores(values)] == [min(5, got[i]) for i in range(len(values))]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_rank_score_of_many_rows_matches_a_sort(spark, adaptive):
+    n = 260_000
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        # Distinct values, and values of which one holds a third of the rows.
+        df = spark.range(n).selectExpr("id", "cast(id * 7919 % 260000 as decimal(12,2)) / 4 as a", "if(id % 3 = 0, 5, id % 1000) as b")
+        got = df.select("a", "b", rank_score(df, "a").alias("sa"), rank_score(df, "b").alias("sb")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(got) == n
+    for value, score in (("a", "sa"), ("b", "sb")):
+        below = got[value].astype(float).rank(method="min").astype(int) - 1
+        assert (got[score] == 1 + 5 * below // n).all()

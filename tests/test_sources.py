@@ -12,11 +12,11 @@ def test_csv_by_position_skips_the_header_and_keeps_text(spark, scratch_dir):
     # Made-up sales lines for the test; the header names do not matter when reading by position.
     with open(path, "w") as fh:
         fh.write("a,b,c,d,e,f,g,h,i,j,k,l,m\n")
-        fh.write('1001,C001,P010,online,2023-01-05,"Home & Garden","Lamp, ""Deluxe""",North,2,24.99,49.98,,19.99\n')
+        fh.write('88412,K77,Q5,store,2025-11-30,"Toys & Games","Kite, ""Red""",West,3,8.10,24.30,,6.45\n')
     df = read_feed_csv(spark, path, "sales", batch_id=7, loaded_at="2024-01-01 05:00:00")
     r = df.collect()[0]
-    assert r["category"] == "Home & Garden" and r["product_name"] == 'Lamp, "Deluxe"'
-    assert r["cost"] is None and r["quantity"] == "2" and r["batch_id"] == 7
+    assert r["category"] == "Toys & Games" and r["product_name"] == 'Kite, "Red"'
+    assert r["cost"] is None and r["quantity"] == "3" and r["batch_id"] == 7
 
 
 def test_csv_by_name_renames_group_and_fills_missing_columns(spark, scratch_dir):
@@ -42,16 +42,3 @@ def test_staging_round_trip_counts_rows_per_delivery(spark, sf001, scratch_dir):
         assert df.columns == fd.get(feed).columns
     assert counts.groupBy().sum("staged_rows").first()[0] == sum(fd.get(f).count() for f in ("sales", "churn",
                                                                                                 "ab_test"))
-
-
-def test_small_single_file_feeds_are_spread_and_many_files_are_not(spark, sf001, scratch_dir):
-    from shopstar.sources.feeds import spread
-
-    path = f"{sf001}/sales_raw.parquet"
-    one = spark.read.parquet(path)
-    spread_one = spread(spark, one, path)
-    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = os.path.join(scratch_dir, "many")
-    one.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
-    many_df = spark.read.parquet(many)
-    assert spread(spark, many_df, many) is many_df

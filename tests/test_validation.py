@@ -49,3 +49,10 @@ def test_clean_delivery_has_no_violations_and_quarantine_keeps_only_bad_rows(spa
     q = quarantine_invalid_rows(fd).collect()
     assert [(r["feed"], r["batch_id"], r["rule"]) for r in q] == [("sales", 2, "bad_type")]
     assert q[0]["raw_line"].split(",")[8] == "x"
+
+
+def test_line_breaks_small_negatives_and_overflow_are_rejected(spark):
+    # Deliberately corrupted values.
+    bad = [{"quantity": "5\n"}, {"revenue": "12.50\n"}, {"revenue": "-0.004"}, {"revenue": "9999999999.999"}, {"order_date": "2024-01-05\n"}]
+    fd = feeds(spark, sales=[{"batch_id": i, "loaded_at": at(i), **b} for i, b in enumerate(bad)] + [{"batch_id": 9, "loaded_at": at(9), "revenue": "-0.00"}])
+    assert {k[0] for k, n in _counts(validate_deliveries(fd)).items() if n} == set(range(len(bad)))
