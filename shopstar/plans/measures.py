@@ -11,8 +11,9 @@ measures the way a dashboard does:
   fact (dimensions are small next to facts); each fact is aggregated once and the
   per-fact aggregates are combined by a null-safe full join on the group keys, so
   raw facts are never joined to each other;
-* a measure that overrides an attribute (control_conversion_rate overrides
-  group_name) ignores filters and grouping on it and is joined back on the other keys;
+* a measure that overrides attributes (churned_customers overrides churn_flag, conversions
+  overrides converted, control_conversion_rate also group_name) ignores filters and grouping
+  on them and is joined back on the other keys;
 * a count of no rows is blank (NULL), and rows whose measures are all NULL are dropped.
 """
 
@@ -70,7 +71,7 @@ class Measure:
     fact: str
     parts: dict[str, Callable[[], Column]]
     final: Callable[[Callable[[str], Column]], Column]
-    override: tuple[str, str] | None = None
+    override: tuple[tuple[str, object], ...] = ()
     prepare: Callable[[Warehouse, DataFrame], DataFrame] | None = None
 
 
@@ -96,24 +97,28 @@ def _ci_margin(m: Callable[[str], Column]) -> Column:
     return F.when(ok, F.lit(1.96) * F.sqrt(p * (F.lit(1.0) - p) / n.cast("double")))
 
 
-def _rate(conv: str, users: str) -> Callable[[Callable[[str], Column]], Column]:
-    return lambda p: P.ratio(_blank(p(conv)), p(users))
+def _quotient(name: str, part: str, whole: str) -> Derived:
+    return Derived(name, (part, whole), lambda m: P.ratio(m(part), m(whole)))
+
+
+def _test_group(group: str) -> list[Measure | Derived]:
+    """Users, conversions and conversion rate of one test group, whatever group is filtered or grouped by."""
+    own = ("fact_ab_test.group_name", group)
+    return [Measure(f"{group}_users", "fact_ab_test", {"u": lambda: F.count_distinct("user_id")}, lambda p: _blank(p("u")), override=(own,)),
+            Measure(f"{group}_conversions", "fact_ab_test", {"c": lambda: F.count(F.lit(1))}, lambda p: _blank(p("c")),
+                    override=(own, ("fact_ab_test.converted", True))),
+            _quotient(f"{group}_conversion_rate", f"{group}_conversions", f"{group}_users")]
 
 
 def _measures() -> dict[str, Measure | Derived]:
     ms: list[Measure | Derived] = [
         Measure("total_customers", "fact_churn", {"n": lambda: F.count_distinct("customer_id")},
                 lambda p: _blank(p("n"))),
-        Measure("churned_customers", "fact_churn",
-                {"c": lambda: F.count_distinct(F.when(F.col("churn_flag"), F.col("customer_id")))},
-                lambda p: _blank(p("c"))),
-        Measure("active_customers", "fact_churn",
-                {"a": lambda: F.count_distinct(F.when(~F.col("churn_flag"), F.col("customer_id")))},
-                lambda p: _blank(p("a"))),
-        Measure("churn_rate", "fact_churn",
-                {"c": lambda: F.count_distinct(F.when(F.col("churn_flag"), F.col("customer_id"))),
-                 "n": lambda: F.count_distinct("customer_id")},
-                _rate("c", "n")),
+        Measure("churned_customers", "fact_churn", {"c": lambda: F.count_distinct("customer_id")},
+                lambda p: _blank(p("c")), override=(("fact_churn.churn_flag", True),)),
+        Measure("active_customers", "fact_churn", {"a": lambda: F.count_distinct("customer_id")},
+                lambda p: _blank(p("a")), override=(("fact_churn.churn_flag", False),)),
+        _quotient("churn_rate", "churned_customers", "total_customers"),
         Measure("churned_revenue", "fact_sales", {"r": lambda: F.sum(F.when(F.col("_churned"), F.col("revenue")))},
                 lambda p: p("r"), prepare=_with_churn_flag),
         Measure("avg_orders", "fact_churn", {"v": lambda: F.avg("num_orders")}, lambda p: p("v")),
@@ -124,16 +129,12 @@ def _measures() -> dict[str, Measure | Derived]:
         Measure("avg_engagement", "fact_churn", {"v": lambda: F.avg(F.col("engagement_score").cast("double"))},
                 lambda p: p("v")),
         Measure("test_users", "fact_ab_test", {"u": lambda: F.count_distinct("user_id")}, lambda p: _blank(p("u"))),
-        Measure("conversions", "fact_ab_test", {"c": lambda: F.count_if("converted")}, lambda p: _blank(p("c"))),
+        Measure("conversions", "fact_ab_test", {"c": lambda: F.count(F.lit(1))}, lambda p: _blank(p("c")),
+                override=(("fact_ab_test.converted", True),)),
         Measure("ab_rows", "fact_ab_test", {"n": lambda: F.count_distinct("ab_test_id")}, lambda p: _blank(p("n"))),
-        Measure("conversion_rate", "fact_ab_test",
-                {"c": lambda: F.count_if("converted"), "u": lambda: F.count_distinct("user_id")}, _rate("c", "u")),
-        Measure("control_conversion_rate", "fact_ab_test",
-                {"c": lambda: F.count_if("converted"), "u": lambda: F.count_distinct("user_id")}, _rate("c", "u"),
-                override=("group_name", "control")),
-        Measure("treatment_conversion_rate", "fact_ab_test",
-                {"c": lambda: F.count_if("converted"), "u": lambda: F.count_distinct("user_id")}, _rate("c", "u"),
-                override=("group_name", "treatment")),
+        _quotient("conversion_rate", "conversions", "test_users"),
+        *_test_group("control"),
+        *_test_group("treatment"),
         Derived("lift", ("control_conversion_rate", "treatment_conversion_rate"),
                 lambda m: F.when(m("control_conversion_rate").isNull() & m("treatment_conversion_rate").isNull(),
                                  F.lit(None).cast("double"))
@@ -161,7 +162,7 @@ MEASURES = _measures()
 @dataclass
 class _Group:
     fact: str
-    override: tuple[str, str] | None
+    override: tuple[tuple[str, object], ...]
     prepare: Callable | None
     measures: list[Measure] = field(default_factory=list)
 
@@ -213,33 +214,27 @@ def _aggregate_group(wh: Warehouse, g: _Group, by: list[str], filters: dict, use
     rels = dict(RELATIONSHIPS[g.fact])
     if use_churn_date and g.fact == "fact_churn":
         rels["dim_date"] = CHURN_DATE_RELATIONSHIP
-    over_attr = g.override[0] if g.override else None
+    overridden = _overridden(g)
     for attr, spec in filters.items():
-        if attr == over_attr:
-            continue
         t, c = resolve(attr)
+        if (t, c) in overridden:
+            continue
         if t == g.fact:
             fact = fact.where(_condition(F.col(c), spec))
         elif t in rels:
             fk, dk = rels[t]
             keys = _dim(wh, t).where(_condition(F.col(c), spec)).select(F.col(dk).alias("_fk"))
             fact = fact.join(keys, fact[fk] == keys["_fk"], "left_semi")
-    if g.override:
-        t, c = resolve(over_attr)
-        if t == g.fact:
-            fact = fact.where(F.col(c) == F.lit(g.override[1]))
-        elif t in rels:
-            fk, dk = rels[t]
-            keys = _dim(wh, t).where(F.col(c) == F.lit(g.override[1])).select(F.col(dk).alias("_fk"))
-            fact = fact.join(keys, fact[fk] == keys["_fk"], "left_semi")
+    for attr, value in g.override:
+        fact = fact.where(F.col(resolve(attr)[1]) == F.lit(value))
     keys_out = []
     joined: set[str] = set()
     for attr in by:
-        if attr == over_attr:
-            continue
         t, c = resolve(attr)
+        if (t, c) in overridden:
+            continue
         if t == g.fact:
-            keys_out.append(F.col(c).alias(attr))
+            keys_out.append(F.col(c).alias(c))
         elif t in rels:
             if t not in joined:
                 fk, dk = rels[t]
@@ -247,22 +242,32 @@ def _aggregate_group(wh: Warehouse, g: _Group, by: list[str], filters: dict, use
                 d = _dim(wh, t).select(F.col(dk).alias(f"_{t}_key"), *[F.col(x).alias(f"_{t}_{x}") for x in cols])
                 fact = fact.join(d, fact[fk] == d[f"_{t}_key"], "left")
                 joined.add(t)
-            keys_out.append(F.col(f"_{t}_{c}").alias(attr))
+            keys_out.append(F.col(f"_{t}_{c}").alias(c))
         else:
             raise ValueError(f"{g.fact} is not related to {t}; it cannot be sliced by {attr}")
     aggs = [fn().alias(f"{m.name}__{part}") for m in g.measures for part, fn in m.parts.items()]
+    if not aggs:
+        return fact.select(*keys_out).distinct()
     if keys_out:
         return fact.groupBy(*keys_out).agg(*aggs)
     return fact.agg(*aggs)
 
 
-def slice_measures(wh: Warehouse, measures: list[str], by: list[str] | None = None,
+def _overridden(g: _Group) -> set[tuple[str, str]]:
+    return {resolve(attr) for attr, _ in g.override}
+
+
+def slice_measures(wh: Warehouse, measures: list[str | Measure | Derived], by: list[str] | None = None,
                    filters: dict | None = None, use_churn_date: bool = False) -> DataFrame:
     """Evaluate measures by attributes under filters; see the module docstring.
 
     ``filters`` maps an attribute to a list of allowed values or a (low, high)
     range (either end may be None), e.g. {"region": ["East"], "full_date": ("2025-01-01", None)}.
+    Attributes may be qualified as table.column; result columns carry the column's name. ``measures`` are
+    names of built-in measures or measures of the caller's own, which may build on built-in ones.
     """
+    known = {**MEASURES, **{m.name: m for m in measures if not isinstance(m, str)}}
+    measures = [m if isinstance(m, str) else m.name for m in measures]
     by = list(by or [])
     filters = dict(filters or {})
     needed: list[str] = []
@@ -270,7 +275,7 @@ def slice_measures(wh: Warehouse, measures: list[str], by: list[str] | None = No
     def need(name: str):
         if name in needed:
             return
-        m = MEASURES[name]
+        m = known[name]
         if isinstance(m, Derived):
             for d in m.deps:
                 need(d)
@@ -280,19 +285,26 @@ def slice_measures(wh: Warehouse, measures: list[str], by: list[str] | None = No
         need(name)
     groups: dict[tuple, _Group] = {}
     for name in needed:
-        m = MEASURES[name]
+        m = known[name]
         if isinstance(m, Measure):
             key = (m.fact, m.override, m.prepare)
             groups.setdefault(key, _Group(m.fact, m.override, m.prepare)).measures.append(m)
-    full = [g for g in groups.values() if not (g.override and g.override[0] in by)]
-    partial = [g for g in groups.values() if g.override and g.override[0] in by]
+    attributes = [resolve(a) for a in by]
+    partial = [g for g in groups.values() if _overridden(g) & set(attributes)]
+    full = [g for g in groups.values() if g not in partial]
+    if partial and not full:
+        # Nothing else gives the rows of an attribute that all measures ignore.
+        full = [_Group(partial[0].fact, (), None)]
     combined: DataFrame | None = None
     for g in full + partial:
         agg = _aggregate_group(wh, g, by, filters, use_churn_date)
-        keys = [a for a in by if not (g.override and a == g.override[0])]
+        keys = [c for t, c in attributes if (t, c) not in _overridden(g)]
         if combined is None:
             combined = agg
             continue
+        if not keys and by:
+            combined = combined.join(F.broadcast(agg))  # one row
+            continue
         if not keys:
             # Both sides are single rows of aggregates: line them up by position.
             combined = _side_by_side(combined, agg)
@@ -317,7 +329,7 @@ def slice_measures(wh: Warehouse, measures: list[str], by: list[str] | None = No
     def value(name: str) -> Column:
         if name in values:
             return values[name]
-        m = MEASURES[name]
+        m = known[name]
         if isinstance(m, Derived):
             v = m.final(value)
         else:
@@ -325,6 +337,7 @@ def slice_measures(wh: Warehouse, measures: list[str], by: list[str] | None = No
         values[name] = v
         return v
 
+    by = [c for _, c in attributes]
     out = combined.select(*[F.col(a) for a in by], *[value(n).alias(n) for n in measures])
     if measures:
         keep = F.lit(False)

@@ -10,7 +10,7 @@ import pytest
 from shopstar import jobs
 from shopstar.plans import dashboards as D
 from shopstar.plans.load import warehouse_from_frames
-from shopstar.plans.measures import slice_measures
+from shopstar.plans.measures import Derived, slice_measures
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,33 @@ def test_segment_without_churn_is_blank(spark):
            for r in slice_measures(wh, ["churn_rate"], by=["membership_status"]).collect()}
     assert got == {"Standard": 1.0}
     assert {r["membership_status"] for r in D.churn_rate_by_segment(wh).collect()} == {"Standard"}
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    churn = spark.createDataFrame([("C1", False), ("C2", True), ("C3", True), ("C4", False), ("C5", False)], "customer_id string, churn_flag boolean")
+    # Made-up test users: control converts one of two, treatment two of three.
+    ab = spark.createDataFrame([(1, "C1", "control", True), (2, "C2", "control", False), (3, "C3", "treatment", True), (4, "C4", "treatment", True), (5, "C5", "treatment", False)],
+                               "ab_test_id long, user_id string, group_name string, converted boolean")
+    return warehouse_from_frames({"fact_churn": churn, "fact_ab_test": ab}, spark)
+
+
+def test_churn_measures_replace_a_filter_on_the_flag(small):
+    r = slice_measures(small, ["churned_customers", "active_customers", "total_customers", "churn_rate"], filters={"churn_flag": [False]}).first()
+    assert tuple(r) == (2, 3, 3, 2 / 3)
+
+
+def test_conversions_replace_a_filter_on_converted(small):
+    r = slice_measures(small, ["conversions", "test_users", "conversion_rate"], filters={"fact_ab_test.converted": [False]}).first()
+    assert tuple(r) == (3, 2, 1.5)
+
+
+def test_grouping_by_an_overridden_attribute_repeats_the_value(small):
+    got = slice_measures(small, ["control_conversion_rate", "lift"], by=["fact_ab_test.group_name"]).collect()
+    assert [(r["group_name"], r["control_conversion_rate"]) for r in got] == [("control", 0.5), ("treatment", 0.5)]
+    assert all(_close(r["lift"], 2 / 3 - 0.5) for r in got)
+
+
+def test_a_measure_of_the_callers_own(small):
+    stayed = Derived("stay_rate", ("active_customers", "total_customers"), lambda m: m("active_customers") / m("total_customers"))
+    assert slice_measures(small, [stayed]).first()["stay_rate"] == 0.6
