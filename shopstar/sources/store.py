@@ -20,6 +20,7 @@ import logging
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -171,10 +172,14 @@ class WarehouseStore:
         schema = storage_schema(table)
         if not paths:
             return empty_frame(self.spark, schema)
-        # One scan for all commits; the base path makes sale_month a partition column below each.
-        # A committed folder that is gone fails the read.
-        stored = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
-        return stored.select(*[f.name for f in schema.fields])
+        # One scan for all commits below one root (a copied warehouse also lists another's folders);
+        # the base path makes sale_month a partition column. A committed folder that is gone fails the read.
+        by_base: dict[str, list[str]] = {}
+        for p in paths:
+            by_base.setdefault(p.rsplit("/commit=", 1)[0], []).append(p)
+        parts = [self.spark.read.schema(schema).option("basePath", base).parquet(*own).select(*[f.name for f in schema.fields])
+                 for base, own in by_base.items()]
+        return reduce(DataFrame.unionByName, parts)
 
     def append_table(self, df: DataFrame, table: str) -> int:
         """Append rows to a fact table or the load log as one committed version; returns that version.

@@ -46,9 +46,9 @@ def test_load_validation_plan_has_no_python(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_global_rank_is_range_partitioned_not_single_task(spark, sf001):
+def test_customers_are_scored_in_place(spark, sf001):
     plan = plan_of(jobs.rfm_segments(spark, sf001))
-    assert "rangepartitioning" in plan
+    assert not any(step in plan for step in ("Exchange", "Sort", "Window", "Join"))
 
 
 def test_date_range_prunes_sale_month_partitions(spark, sf001):
