@@ -24,6 +24,8 @@ BANDS, BAND_ROWS = 32, 4
 SLOTS = 1 << 20
 #: Pairs whose 128 one-bit coordinates agree in fewer than this many places are not compared: at similarity 0.8, 115 agree on average, and fewer than 96 with probability below 1e-6.
 LEAST_AGREEING = 96
+#: Each shingle flips one of 64 * PARITY_WORDS bits. Two sets differ in at least as many shingles as their bits do, so that comparing these never misses a link.
+PARITY_WORDS = 8
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -50,20 +52,23 @@ def _signatures(size: int):
             sets = shingle_sets(batch, size)
             low = np.full((len(sets), coordinates), SLOTS, np.uint32)
             marks = np.zeros((len(sets), 2), np.uint64)
+            parity = np.zeros((len(sets), 64 * PARITY_WORDS), np.uint8)
             for i, s in enumerate(sets):
                 slots = (mix(s) >> np.uint64(44)).astype(np.int64)
                 for at in range(0, len(slots), 4096):
                     np.minimum(low[i], turned[slots[at:at + 4096]].min(axis=0), out=low[i])
+                parity[i] = np.bincount((mix(s + np.uint64(3)) % np.uint64(parity.shape[1])).astype(np.int64), minlength=parity.shape[1]) & 1
                 marks[i] = s.sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
-            bits = np.packbits((mix(low.astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            one_bit = (mix(low.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
+            sketch = np.packbits(np.concatenate([one_bit, parity], axis=1), axis=1).view(np.int64)
             bands = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_ROWS):
                 bands = mix(bands * np.uint64(31) + low[:, k::BAND_ROWS] + np.uint64(k + 1))
-            lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, bands.view(np.int64).ravel())
+            lists = [pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (sketch, bands.view(np.int64))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 *(pa.array(x) for x in marks.view(np.int64).T.copy()), *(pa.array(x) for x in bits.T.copy()), lists],
-                ["doc_id", "n_shingles", "mark1", "mark2", "bits1", "bits2", "bands"])
+                 *(pa.array(x) for x in marks.view(np.int64).T.copy()), *lists],
+                ["doc_id", "n_shingles", "mark1", "mark2", "sketch", "bands"])
     return sign
 
 
@@ -78,9 +83,11 @@ def _sets(size: int):
 
 
 def _similar(percent: int):
-    """Two documents may reach the similarity by their set sizes and one-bit signatures (columns n, bits1, bits2 of l and r)."""
-    agree = 128 - F.bit_count(F.col("l.bits1").bitwiseXOR(F.col("r.bits1"))) - F.bit_count(F.col("l.bits2").bitwiseXOR(F.col("r.bits2")))
-    return (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (agree >= LEAST_AGREEING)
+    """Two documents may reach the similarity by their set sizes and sketches (columns n and sketch of l and r)."""
+    differ = [F.bit_count(F.col("l.sketch")[i].bitwiseXOR(F.col("r.sketch")[i])) for i in range(2 + PARITY_WORDS)]
+    n = F.col("l.n") + F.col("r.n")
+    return ((100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (sum(differ[2:]) * (100 + percent) <= n * (100 - percent))
+            & (differ[0] + differ[1] <= BANDS * BAND_ROWS - LEAST_AGREEING))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -95,26 +102,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     outside the bucket's main group are then compared with all others in it, so that no link between groups is missed.
     """
     texts = docs.select("doc_id", "text")
-    signed = saved(texts.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, mark1 long, mark2 long, bits1 long, bits2 long, bands array<long>"), "signatures")
+    signed = saved(texts.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, mark1 long, mark2 long, sketch array<long>, bands array<long>"), "signatures")
     same = ["n_shingles", "mark1", "mark2"]
     classes = saved(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "classes")
-    nodes = signed.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-    banded = nodes.select(F.explode("bands").alias("band"), F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits1", "bits2").alias("x"))
-    shared = banded.groupBy("band").agg(F.min_by("x", F.xxhash64("x.node", "band")).alias("r"), F.count("*").alias("members")).where("members > 1")
-    buckets = saved(banded.join(shared, "band").select("band", "x.*", "r"), "buckets")
-
-    first = (buckets.alias("l").where("l.node != l.r.node").select("l.*", F.col("r.node").alias("to"), F.col("r.n").alias("rn"), F.col("r.bits1").alias("r1"), F.col("r.bits2").alias("r2"))
-             .where((100 * F.least("n", "rn") >= percent * F.greatest("n", "rn")) & (128 - F.bit_count(F.col("bits1").bitwiseXOR(F.col("r1"))) - F.bit_count(F.col("bits2").bitwiseXOR(F.col("r2"))) >= LEAST_AGREEING))
-             .select(F.least("to", "node").alias("a"), F.greatest("to", "node").alias("b")).distinct())
+    nodes = signed.withColumnRenamed("doc_id", "node").join(classes.select("node"), "node", "left_semi")
+    banded = nodes.select(F.explode("bands").alias("band"), "node")
+    shared = banded.groupBy("band").agg(F.min_by("node", F.xxhash64("node", "band")).alias("other"), F.count("*").alias("members")).where("members > 1")
+    buckets = saved(banded.join(shared.drop("members"), "band"), "buckets")
+    sketches = saved(nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", F.col("n_shingles").alias("n"), "sketch"), "sketches")
+
+    first = buckets.where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    first = (first.join(sketches.alias("l"), F.col("a") == F.col("l.node")).join(sketches.alias("r"), (F.col("b") == F.col("r.node")) & _similar(percent)).select("a", "b"))
     tried = saved(first, "pairs")
     links = saved(_confirmed(texts, tried, shingle_words, percent), "links")
     groups = connected_components(links)
 
-    placed = (buckets.drop("r").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    placed = (buckets.drop("other").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     placed = saved(placed, "placed")
     sizes = placed.groupBy("band", "component").count()
     main = sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("band", F.col("main.component").alias("main"))
-    open_buckets = saved(placed.join(main, "band"), "open")
+    open_buckets = saved(placed.join(main, "band").join(sketches, "node"), "open")
     outside = open_buckets.where("component != main")
     rest = (outside.alias("l").join(open_buckets.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("l.component") != F.col("r.component")) & _similar(percent))
             .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
