@@ -4,6 +4,9 @@ Measure conventions follow the dashboards: a count of no rows is blank, so a
 rate whose numerator count is 0 is NULL (not 0), and nothing is rounded.
 Distinct-customer counts on fact_churn are plain counts, because the load keeps
 one fact_churn row per customer.
+
+``filters`` are those of ``slice_measures``, as set by a dashboard's slicers: {"region": ["East"],
+"full_date": ("2025-01-01", None)}. Shares of all customers or users keep their whole under a date filter.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions import parse as P
+from shopstar.plans.measures import filtered, filtered_days, split_dates
 from shopstar.plans.reports import MONEY_SUM, churn_with_customer, sales_per_customer, sales_per_customer_month
 from shopstar.sources.store import Warehouse
 
@@ -57,23 +61,24 @@ def churned_customer_ids(wh: Warehouse) -> DataFrame:
     return wh.fact_churn.where("churn_flag").select("customer_id")
 
 
-def churned_sales_revenue(wh: Warehouse) -> DataFrame:
-    """Revenue per customer of customers flagged as churned.
+def churned_sales_revenue(wh: Warehouse, churned: DataFrame) -> DataFrame:
+    """Revenue per customer of the churned customers, given by their ids.
 
     Sales are aggregated per customer first, so a hot customer reaches the join as
     one row. An inner join on the (unique) churned ids keeps that order; a semi
     join would be pushed below the aggregation.
     """
-    return sales_per_customer(wh).join(churned_customer_ids(wh), "customer_id", "inner")
+    return sales_per_customer(wh).join(churned, "customer_id", "inner")
 
 
 # ---------------------------------------------------------------------------
 # Churn dashboard
 # ---------------------------------------------------------------------------
-def churn_kpi_cards(wh: Warehouse) -> DataFrame:
+def churn_kpi_cards(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Churn rate, total customers, churned customers and revenue of churned customers, in one row."""
-    counts = wh.fact_churn.agg(F.count(F.lit(1)).alias("total_customers"), _churned())
-    revenue = churned_sales_revenue(wh).agg(F.sum("revenue").cast(MONEY_SUM).alias("churned_revenue"))
+    cut = filtered(wh, filters)
+    counts = cut.fact_churn.agg(F.count(F.lit(1)).alias("total_customers"), _churned())
+    revenue = churned_sales_revenue(cut, churned_customer_ids(wh)).agg(F.sum("revenue").cast(MONEY_SUM).alias("churned_revenue"))
     row = _one_row([counts, revenue])
     return row.select(churn_rate(F.col("churned"), F.col("total_customers")).alias("churn_rate"),
                       F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
@@ -81,11 +86,13 @@ def churn_kpi_cards(wh: Warehouse) -> DataFrame:
                       "churned_revenue")
 
 
-def churn_rate_by_month(wh: Warehouse) -> DataFrame:
+def churn_rate_by_month(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Churn counts and rate per year-month of the churn date, with churners' share of all customers."""
-    c = wh.fact_churn.join(F.broadcast(wh.dim_date.select("date_key", "full_date")), "date_key", "left")
+    dates, others = split_dates(filters)
+    wh = filtered(wh, others)
+    c = wh.fact_churn.join(F.broadcast(filtered_days(wh, dates)), "date_key", "left")
     g = _churn_counts(c.withColumn("year_month", P.year_month("full_date")), "year_month")
-    # fact_churn holds one row per customer, so the months' (and the undated group's) counts add up.
+    # fact_churn holds one row per customer, so the months' counts and that of customers without a day asked for add up.
     everyone = F.sum("customers").over(Window.partitionBy())
     return g.withColumn("_all", everyone).where(F.col("year_month").isNotNull()).select(
         "year_month", "customers", "churned",
@@ -94,8 +101,9 @@ def churn_rate_by_month(wh: Warehouse) -> DataFrame:
     ).orderBy("year_month")
 
 
-def churn_rate_by_segment(wh: Warehouse) -> DataFrame:
+def churn_rate_by_segment(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Churn rate per membership status; segments without churn are absent, as on the bar chart."""
+    wh = filtered(wh, filters)
     g = _churn_counts(wh.fact_churn.join(wh.dim_customer.select("customer_id", "membership_status"),
                                          "customer_id"), "membership_status")
     return g.select("membership_status", churn_rate(F.col("churned"), F.col("customers")).alias("churn_rate")) \
@@ -113,8 +121,9 @@ def slicer_values(wh: Warehouse) -> DataFrame:
     return cust.unionByName(exp).unionByName(dates).where(F.col("value").isNotNull()).distinct()
 
 
-def segment_profile(wh: Warehouse, by: str = "region") -> DataFrame:
+def segment_profile(wh: Warehouse, by: str = "region", filters: dict | None = None) -> DataFrame:
     """Churn rate and mean orders, spend, satisfaction and engagement per customer segment."""
+    wh = filtered(wh, filters)
     g = churn_with_customer(wh).groupBy(by).agg(
         _customers(), _churned(),
         F.avg("num_orders").alias("avg_orders"),
@@ -132,8 +141,9 @@ def segment_profile(wh: Warehouse, by: str = "region") -> DataFrame:
     return out.where(F.greatest(*[F.col(m).isNotNull() for m in measures]))
 
 
-def churn_driver_scatter(wh: Warehouse) -> DataFrame:
+def churn_driver_scatter(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Per region, membership and income band: total spend, mean satisfaction, customers, churn rate."""
+    wh = filtered(wh, filters)
     g = churn_with_customer(wh).groupBy("region", "membership_status", "income_band").agg(
         F.sum("total_spend").cast(MONEY_SUM).alias("total_spend"),
         F.avg(F.col("satisfaction_score").cast("double")).alias("avg_satisfaction"),
@@ -142,8 +152,9 @@ def churn_driver_scatter(wh: Warehouse) -> DataFrame:
                     "customers", churn_rate(F.col("churned"), F.col("customers")).alias("churn_rate"))
 
 
-def churn_decomposition(wh: Warehouse) -> DataFrame:
+def churn_decomposition(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Churn rate at each level of region -> membership -> income band, with subtotals and grand total."""
+    wh = filtered(wh, filters)
     g = churn_with_customer(wh).rollup("region", "membership_status", "income_band").agg(
         F.grouping_id().alias("_gid"),
         _customers(), _churned())
@@ -154,13 +165,14 @@ def churn_decomposition(wh: Warehouse) -> DataFrame:
         .where(F.col("customers") > 0)
 
 
-def churn_key_influencers(wh: Warehouse, spend_bin: int = 100, engagement_bin: int = 10) -> DataFrame:
+def churn_key_influencers(wh: Warehouse, spend_bin: int = 100, engagement_bin: int = 10, filters: dict | None = None) -> DataFrame:
     """Rank attribute values and value bins by churn rate inside the value over the rate outside it.
 
     Numeric factors are cut into fixed-width bins (spend by 100, engagement by 10,
     a missing score as its own value). The ranking runs on the small aggregate of
     (factor, value) rows, never on customers.
     """
+    wh = filtered(wh, filters)
     c = churn_with_customer(wh).select(
         "customer_id", "churn_flag", "membership_status", "region", "income_band",
         (F.floor(F.col("total_spend") / spend_bin) * spend_bin).cast("bigint").cast("string").alias("spend_bin"),
@@ -182,8 +194,9 @@ def churn_key_influencers(wh: Warehouse, spend_bin: int = 100, engagement_bin: i
     return g.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def churn_by_churn_date(wh: Warehouse) -> DataFrame:
+def churn_by_churn_date(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Churn counts per calendar day, reached through churn_date = full_date instead of the stored key."""
+    wh = filtered(wh, filters, use_churn_date=True)
     d = F.broadcast(wh.dim_date.select("full_date"))
     c = wh.fact_churn.join(d, wh.fact_churn["churn_date"] == d["full_date"], "inner")
     g = _churn_counts(c, "full_date")
@@ -259,8 +272,9 @@ def ab_user_conversion_rate(wh: Warehouse) -> DataFrame:
         .orderBy("experiment_name")
 
 
-def ab_matrix(wh: Warehouse) -> DataFrame:
+def ab_matrix(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Per-user conversion rate with experiments as rows and control / treatment as columns."""
+    wh = filtered(wh, filters)
     g = _user_rates(_ab(wh), "experiment_name", "group_name")
     return g.groupBy("experiment_name").pivot("group_name", ["control", "treatment"]) \
         .agg(F.first("conversion_rate")).orderBy("experiment_name")
@@ -272,8 +286,10 @@ def _lift(control: Column, treatment: Column) -> Column:
         .otherwise(F.coalesce(treatment, F.lit(0.0)) - F.coalesce(control, F.lit(0.0)))
 
 
-def ab_lift_by_experiment(wh: Warehouse) -> DataFrame:
+def ab_lift_by_experiment(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Control and treatment conversion rates, absolute and relative lift per experiment."""
+    # Each side fixes its own group, whatever group is asked for.
+    wh = filtered(wh, filters, ignored=("group_name",))
     g = _user_rates(_ab(wh), "experiment_name", "group_name")
     w = g.groupBy("experiment_name").agg(
         F.max(F.when(F.col("group_name") == "control", F.col("conversion_rate"))).alias("control_rate"),
@@ -284,11 +300,13 @@ def ab_lift_by_experiment(wh: Warehouse) -> DataFrame:
     return w.where(F.greatest(*[F.col(v).isNotNull() for v in vals])).orderBy("experiment_name")
 
 
-def ab_conversion_trend(wh: Warehouse) -> DataFrame:
+def ab_conversion_trend(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Daily conversions and per-user rate per experiment and group, with the day's share of the group's users."""
+    dates, others = split_dates(filters)
+    wh = filtered(wh, others)
     ab = _ab(wh)
     totals = ab.groupBy("experiment_name", "group_name").agg(F.count_distinct("user_id").alias("_group_users"))
-    daily = _user_rates(ab.join(F.broadcast(wh.dim_date.select("date_key", "full_date")), "date_key"),
+    daily = _user_rates(ab.join(F.broadcast(filtered_days(wh, dates)), "date_key"),
                         "experiment_name", "full_date", "group_name")
     j = daily.join(totals, ["experiment_name", "group_name"])
     return j.select("experiment_name", "full_date", "group_name", "conversions", "conversion_rate",
@@ -301,8 +319,9 @@ def _margin(p: Column, n: Column) -> Column:
     return F.when(ok, F.lit(Z95) * F.sqrt(p * (F.lit(1.0) - p) / n.cast("double")))
 
 
-def ab_confidence_intervals(wh: Warehouse) -> DataFrame:
+def ab_confidence_intervals(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Per-user conversion rate with a 95% normal-approximation interval per experiment and group."""
+    wh = filtered(wh, filters)
     ab = _ab(wh)
     g = ab.groupBy("experiment_name", "group_name").agg(
         F.count_distinct("user_id").alias("users"),

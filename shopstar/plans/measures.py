@@ -19,7 +19,7 @@ measures the way a dashboard does:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,8 @@ class Measure:
     parts: dict[str, Callable[[], Column]]
     final: Callable[[Callable[[str], Column]], Column]
     override: tuple[tuple[str, object], ...] = ()
-    prepare: Callable[[Warehouse, DataFrame], DataFrame] | None = None
+    # Reduces the filtered fact to rows of the given group keys and whatever columns the parts aggregate.
+    prepare: Callable[[Warehouse, DataFrame, list[Column]], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,10 @@ def _blank(c: Column) -> Column:
     return F.nullif(c, F.lit(0))
 
 
-def _with_churn_flag(wh: Warehouse, sales: DataFrame) -> DataFrame:
-    flagged = wh.fact_churn.where("churn_flag").select("customer_id", F.lit(True).alias("_churned"))
-    return sales.join(flagged, "customer_id", "left")
+def _revenue_of_churned(wh: Warehouse, sales: DataFrame, keys: list[Column]) -> DataFrame:
+    """Revenue per group and churned customer; a hot customer's sales are summed before they meet the join."""
+    per_customer = sales.groupBy(*keys, F.col("customer_id").alias("_customer")).agg(F.sum("revenue").alias("_revenue"))
+    return per_customer.join(wh.fact_churn.where("churn_flag").select(F.col("customer_id").alias("_customer")), "_customer")
 
 
 def _ci_margin(m: Callable[[str], Column]) -> Column:
@@ -119,8 +121,8 @@ def _measures() -> dict[str, Measure | Derived]:
         Measure("active_customers", "fact_churn", {"a": lambda: F.count_distinct("customer_id")},
                 lambda p: _blank(p("a")), override=(("fact_churn.churn_flag", False),)),
         _quotient("churn_rate", "churned_customers", "total_customers"),
-        Measure("churned_revenue", "fact_sales", {"r": lambda: F.sum(F.when(F.col("_churned"), F.col("revenue")))},
-                lambda p: p("r"), prepare=_with_churn_flag),
+        Measure("churned_revenue", "fact_sales", {"r": lambda: F.sum("_revenue")},
+                lambda p: p("r"), prepare=_revenue_of_churned),
         Measure("avg_orders", "fact_churn", {"v": lambda: F.avg("num_orders")}, lambda p: p("v")),
         Measure("avg_spend", "fact_churn", {"s": lambda: F.sum("total_spend"), "n": lambda: F.count(F.lit(1))},
                 lambda p: P.ratio(p("s"), p("n"))),
@@ -196,12 +198,17 @@ def _month_bounds(spec) -> tuple[int | None, int | None]:
     return month(spec[0]), month(spec[1])
 
 
-def _aggregate_group(wh: Warehouse, g: _Group, by: list[str], filters: dict, use_churn_date: bool) -> DataFrame:
-    fact = wh.table(g.fact)
-    if g.fact == "fact_sales":
+def _relationships(fact: str, use_churn_date: bool) -> dict[str, tuple[str, str]]:
+    swapped = {"dim_date": CHURN_DATE_RELATIONSHIP} if use_churn_date and fact == "fact_churn" else {}
+    return RELATIONSHIPS[fact] | swapped
+
+
+def _filtered_fact(wh: Warehouse, name: str, filters: dict, use_churn_date: bool, ignored: set[tuple[str, str]]) -> DataFrame:
+    """The stored rows of a fact that pass the filters which reach it, but for those on ignored (table, column) pairs."""
+    fact, rels = wh.stored(name), _relationships(name, use_churn_date)
+    if name == "fact_sales":
         # A date range on the calendar also bounds the stored sale_month partitions, which
         # lets the scan skip whole months instead of reading every file.
-        fact = wh.stored("fact_sales")
         for attr, spec in filters.items():
             if isinstance(spec, tuple) and resolve(attr) == ("dim_date", "full_date"):
                 lo, hi = _month_bounds(spec)
@@ -209,22 +216,51 @@ def _aggregate_group(wh: Warehouse, g: _Group, by: list[str], filters: dict, use
                     fact = fact.where(F.col("sale_month") >= lo)
                 if hi is not None:
                     fact = fact.where(F.col("sale_month") <= hi)
-    if g.prepare is not None:
-        fact = g.prepare(wh, fact)
-    rels = dict(RELATIONSHIPS[g.fact])
-    if use_churn_date and g.fact == "fact_churn":
-        rels["dim_date"] = CHURN_DATE_RELATIONSHIP
-    overridden = _overridden(g)
     for attr, spec in filters.items():
         t, c = resolve(attr)
-        if (t, c) in overridden:
+        if (t, c) in ignored:
             continue
-        if t == g.fact:
+        if t == name:
             fact = fact.where(_condition(F.col(c), spec))
         elif t in rels:
             fk, dk = rels[t]
             keys = _dim(wh, t).where(_condition(F.col(c), spec)).select(F.col(dk).alias("_fk"))
             fact = fact.join(keys, fact[fk] == keys["_fk"], "left_semi")
+    return fact
+
+
+def filtered(wh: Warehouse, filters: dict | None, use_churn_date: bool = False, ignored: tuple[str, ...] = ()) -> Warehouse:
+    """The warehouse with its facts cut to the rows that the filters of ``slice_measures`` let through; dimensions stay whole.
+
+    Counts of churned customers and of conversions would replace a filter on churn_flag or converted, which a cut fact cannot
+    express: such filters raise a ValueError, and ``slice_measures`` takes them.
+    """
+    if not filters:
+        return wh
+    fixed = {("fact_churn", "churn_flag"), ("fact_ab_test", "converted")}
+    if clash := [a for a in filters if resolve(a) in fixed]:
+        raise ValueError(f"datasets cannot be filtered by {', '.join(clash)}; use slice_measures")
+    skip = {resolve(a) for a in ignored}
+    return replace(wh, tables=wh.tables | {f: _filtered_fact(wh, f, filters, use_churn_date, skip) for f in RELATIONSHIPS})
+
+
+def filtered_days(wh: Warehouse, filters: dict) -> DataFrame:
+    """date_key and full_date of the days that pass filters on the calendar."""
+    days = _dim(wh, "dim_date")
+    for attr, spec in filters.items():
+        days = days.where(_condition(F.col(resolve(attr)[1]), spec))
+    return days.select("date_key", "full_date")
+
+
+def split_dates(filters: dict | None) -> tuple[dict, dict]:
+    """The filters on the calendar, and all others."""
+    dates = {a: s for a, s in (filters or {}).items() if resolve(a)[0] == "dim_date"}
+    return dates, {a: s for a, s in (filters or {}).items() if a not in dates}
+
+
+def _aggregate_group(wh: Warehouse, g: _Group, by: list[str], filters: dict, use_churn_date: bool) -> DataFrame:
+    overridden, rels = _overridden(g), _relationships(g.fact, use_churn_date)
+    fact = _filtered_fact(wh, g.fact, filters, use_churn_date, overridden)
     for attr, value in g.override:
         fact = fact.where(F.col(resolve(attr)[1]) == F.lit(value))
     keys_out = []
@@ -245,6 +281,9 @@ def _aggregate_group(wh: Warehouse, g: _Group, by: list[str], filters: dict, use
             keys_out.append(F.col(f"_{t}_{c}").alias(c))
         else:
             raise ValueError(f"{g.fact} is not related to {t}; it cannot be sliced by {attr}")
+    if g.prepare is not None:
+        names = [resolve(a)[1] for a in by if resolve(a) not in overridden]
+        fact, keys_out = g.prepare(wh, fact, keys_out), [F.col(c) for c in names]
     aggs = [fn().alias(f"{m.name}__{part}") for m in g.measures for part, fn in m.parts.items()]
     if not aggs:
         return fact.select(*keys_out).distinct()
