@@ -26,6 +26,7 @@ goes; the driver only holds one row of metadata per delivery.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 import uuid
@@ -48,7 +49,7 @@ from shopstar.schemas import (
     STAR_SCHEMAS,
     STAR_TABLES,
 )
-from shopstar.sources.feeds import Feeds
+from shopstar.sources.feeds import Feeds, read_delivery_csv
 from shopstar.sources.store import LOAD_LOG, Warehouse, WarehouseStore, empty_frame, max_id_key, storage_schema
 
 log = logging.getLogger(__name__)
@@ -472,6 +473,20 @@ def load_log(wh: Warehouse) -> DataFrame:
     return wh.load_log.select(*LOAD_LOG_COLUMNS)
 
 
+def load_csv_delivery(spark: SparkSession, folder: str, root: str, batch_id: int | None = None, loaded_at: str | None = None,
+                      by_name: bool = False) -> Warehouse:
+    """Load one delivery of three CSV files into the warehouse under root.
+
+    Without a batch_id the delivery is numbered after the last one in the load log; loaded_at is now unless given. A batch_id
+    that was loaded before changes nothing. The header is skipped and columns are taken by position, or by_name.
+    """
+    if batch_id is None:
+        wh = WarehouseStore(spark, root).open()
+        batch_id = 1 + ((wh and wh.load_log.agg(F.max("batch_id")).first()[0]) or 0)
+    loaded_at = loaded_at or dt.datetime.now().isoformat(sep=" ", timespec="seconds")
+    return load_deliveries(spark, read_delivery_csv(spark, folder, batch_id, loaded_at, by_name), root)
+
+
 def warehouse_from_frames(tables: dict[str, DataFrame], spark: SparkSession) -> Warehouse:
     """A warehouse made of given DataFrames (missing tables empty), e.g. for checks on hand-made data."""
     full = {}

@@ -94,6 +94,12 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, batch_id: int, load
     return _to_staging(feed, raw)
 
 
+def read_delivery_csv(spark: SparkSession, folder: str, batch_id: int, loaded_at: str, by_name: bool = False) -> Feeds:
+    """One delivery of CSV files: sales_raw.csv, churn_raw.csv and ab_test_raw.csv in a folder. A missing file fails the read."""
+    return Feeds(**{feed: read_feed_csv(spark, f"{folder.rstrip('/')}/{FEED_TABLES[feed]}.csv", feed, batch_id, loaded_at, by_name)
+                    for feed in FEEDS})
+
+
 def raw_line(feed: str) -> Column:
     """A staging row's business fields joined by commas, in feed column order (NULL as '')."""
     return F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in staging_columns(feed)])

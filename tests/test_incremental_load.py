@@ -7,11 +7,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shopstar.plans.load import load_deliveries, load_log, write_uncommitted
+from shopstar.plans.load import load_csv_delivery, load_deliveries, load_log, write_uncommitted
+from shopstar.schemas import AB_COLUMNS, CHURN_COLUMNS, SALES_COLUMNS
 from shopstar.sources.feeds import read_feeds
 from shopstar.sources.store import WarehouseStore
 
-from tests.builders import at, feeds
+from tests.builders import AB, CHURN, SALE, at, feeds
 
 
 def _state(wh):
@@ -175,3 +176,18 @@ def test_new_deliveries_reach_the_reports_of_the_same_folder(spark, scratch_dir)
     deliver("append", 2)
     wh = jobs.warehouse(spark, f"file://{scratch_dir}")
     assert wh.fact_sales.count() == 2 and wh.version == 2 and jobs.monthly_revenue_by_channel(spark, scratch_dir).first()["sales_count"] == 2
+
+
+def test_csv_deliveries_load_one_after_another(spark, scratch_dir):
+    # Made-up deliveries: the second brings a new sale of a known customer.
+    root = os.path.join(scratch_dir, "wh")
+    for n, order in enumerate(["1", "2"]):
+        folder = os.path.join(scratch_dir, f"delivery{n}")
+        os.makedirs(folder)
+        for name, template, columns in [("sales_raw", SALE | {"order_id": order}, SALES_COLUMNS), ("churn_raw", CHURN, CHURN_COLUMNS), ("ab_test_raw", AB, AB_COLUMNS)]:
+            with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+                fh.write(",".join(columns) + "\n" + ",".join(template[c] for c in columns) + "\n")
+        wh = load_csv_delivery(spark, folder, root)
+        assert wh.fact_sales.count() == n + 1 and wh.fact_churn.count() == 1
+    assert sorted(r["batch_id"] for r in wh.load_log.collect()) == [1, 2]
+    assert load_csv_delivery(spark, folder, root, batch_id=2).fact_sales.count() == 2
