@@ -67,12 +67,14 @@ class TokenTotals:
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of the corpus after loading all documents and then taking out the later copies of equal texts."""
-    docs = read_table(spark, data_dir, "documents")
-    counts = saved(token_counts(docs, "byte_bpe_50k"), "counts")
+    """Token totals of all documents in the corpus.
+
+    A tenth of the documents are booked before their tokens are counted; a revision then replaces those entries.
+    """
+    counts = saved(token_counts(read_table(spark, data_dir, "documents"), "byte_bpe_50k"), "counts")
+    late = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    booked = counts.withColumn("n_tokens", F.when(~late, F.col("n_tokens")))
     book = TokenTotals(spark, new_folder(spark, "token-totals"))
-    book.commit("load", inserted=counts)
-    texts = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("same"))
-    first = texts.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
-    book.commit("copies", deleted=counts.join(first, "doc_id", "left_anti"))
+    book.commit("load", inserted=booked)
+    book.commit("revision", inserted=counts.where(late), deleted=booked.where(late))
     return book.totals()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.mixing import mixed, mixing_plan
 from shopstar.llm.neighbours import nearest_neighbours
-from shopstar.llm.rollups import TokenTotals, token_counts
+from shopstar.llm.rollups import TokenTotals, corpus_token_totals, token_counts
 from shopstar.llm.shards import balanced_shards, sharded_documents
 from shopstar.llm.surrogates import pseudonymised
 from shopstar.llm.tables import new_folder
@@ -74,6 +74,13 @@ def test_token_ids_survive_the_round_trip(spark, docs, rows, no_docs):
     assert training_order(no_docs).isEmpty()
 
 
+def test_corpus_totals_count_every_document(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    key = ["source", "lang", "tokenizer"]
+    wanted = token_counts(docs, "byte_bpe_50k").groupBy(*key).agg(F.count("*"), F.sum("n_tokens")).collect()
+    assert sorted(map(str, map(tuple, corpus_token_totals(spark, scratch_dir).collect()))) == sorted(map(str, map(tuple, wanted)))
+
+
 def test_totals_follow_signed_batches(spark, docs):
     counts = token_counts(docs, "v1").cache()
     book = TokenTotals(spark, new_folder(spark, "totals"))
