@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shopstar.llm.decontaminate import benchmark_overlap
 from shopstar.llm.minhash import near_duplicates
 from shopstar.llm.mixing import mixed
-from shopstar.llm.tables import read_table, saved
+from shopstar.llm.tables import new_folder, read_table, saved
 from shopstar.llm.toxicity import held_out, toxicity_scores, train_toxicity
-from shopstar.llm.training_order import training_order
+from shopstar.llm.training_order import stored_training_order
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token-id records of all documents in training order."""
-    return training_order(docs)
+    """Token-id records of all documents in training order, stored as binary shards and read from them."""
+    return stored_training_order(docs, new_folder(spark, "shards"))
 
 
 STAGES = [

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.tables import read_table, running_total, saved, small
+from shopstar.llm.tables import new_folder, read_table, running_total, saved, small
 from shopstar.llm.tokens import default_vocabulary, tokenizer
 from shopstar.llm.words import mix, slices
 
@@ -94,6 +94,28 @@ def _records(length: int, end: int):
     return join
 
 
+def _encoded_at(docs: DataFrame, vocabulary: str) -> tuple[DataFrame, DataFrame, int]:
+    """The saved token ids of all texts, the position of each document in the stream, and the number of tokens."""
+    encoded = saved(docs.select("doc_id", "text").mapInArrow(_encoded(vocabulary), "doc_id long, n_tokens long, ids binary"), "token-ids", compression="zstd")
+    lengths = saved(encoded.groupBy("doc_id").agg(F.first("n_tokens").alias("each"), F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("copies"))
+                    .withColumn("turn", F.xxhash64("doc_id")), "lengths")
+    starts = saved(running_total(lengths, [], "turn", "doc_id", "n_tokens", "position"), "starts")
+    return encoded, starts, lengths.agg(F.sum("n_tokens")).first()[0] or 0
+
+
+def _every_copy() -> Column:
+    """The positions of a document's copies, one row each."""
+    return F.explode(F.transform(F.sequence(F.lit(1).cast("long"), "copies"), lambda i: F.col("position") + (i - 1) * F.col("each"))).alias("position")
+
+
+def _in_order(encoded: DataFrame, starts: DataFrame, n: int, vocabulary: str, length: int, shard_records: int, key: int) -> DataFrame:
+    once = encoded.dropDuplicates(["doc_id"]) if starts.where("copies > 1").limit(1).count() else encoded
+    placed = once.select("doc_id", "ids").join(small(starts.select("doc_id", "each", "copies", "position"), 40), "doc_id").select("doc_id", "ids", _every_copy())
+    parts = placed.mapInArrow(_cut(length, n, key, shard_records), "shard int, slot long, offset int, doc_id long, ids binary")
+    return (parts.repartitionById(max(1, -(-n // shard_records)), F.col("shard")).sortWithinPartitions("slot", "offset")
+            .mapInArrow(_records(length, tokenizer(vocabulary).end), "shard int, slot long, doc_ids array<long>, n_tokens int, ids binary"))
+
+
 def training_order(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, shard_records: int = 8192, key: int = 1) -> DataFrame:
     """The token ids of all texts as records in training order.
 
@@ -104,17 +126,8 @@ def training_order(docs: DataFrame, vocabulary: str | None = None, length: int =
     ignored. The same documents, key and lengths give the same records.
     """
     vocabulary = vocabulary or default_vocabulary()
-    encoded = saved(docs.select("doc_id", "text").mapInArrow(_encoded(vocabulary), "doc_id long, n_tokens long, ids binary"), "token-ids", compression="zstd")
-    lengths = saved(encoded.groupBy("doc_id").agg(F.first("n_tokens").alias("each"), F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("copies"))
-                    .withColumn("turn", F.xxhash64("doc_id")), "lengths")
-    starts = saved(running_total(lengths, [], "turn", "doc_id", "n_tokens", "position"), "starts")
-    n = -(-(lengths.agg(F.sum("n_tokens")).first()[0] or 0) // length)
-    once = encoded.dropDuplicates(["doc_id"]) if starts.where("copies > 1").limit(1).count() else encoded
-    placed = (once.select("doc_id", "ids").join(small(starts.select("doc_id", "each", "copies", "position"), 40), "doc_id")
-              .select("doc_id", "ids", F.explode(F.transform(F.sequence(F.lit(1).cast("long"), "copies"), lambda i: F.col("position") + (i - 1) * F.col("each"))).alias("position")))
-    parts = placed.mapInArrow(_cut(length, n, key, shard_records), "shard int, slot long, offset int, doc_id long, ids binary")
-    return (parts.repartitionById(max(1, -(-n // shard_records)), F.col("shard")).sortWithinPartitions("slot", "offset")
-            .mapInArrow(_records(length, tokenizer(vocabulary).end), "shard int, slot long, doc_ids array<long>, n_tokens int, ids binary"))
+    encoded, starts, tokens = _encoded_at(docs, vocabulary)
+    return _in_order(encoded, starts, -(-tokens // length), vocabulary, length, shard_records, key)
 
 
 def write_shards(records: DataFrame, folder: str) -> None:
@@ -126,8 +139,11 @@ def write_shards(records: DataFrame, folder: str) -> None:
     records.select(F.col("ids").cast("string")).write.option("lineSep", RECORD_END).text(folder)
 
 
-def read_shards(spark: SparkSession, folder: str, length: int = 2048, shard_records: int = 8192, first_slot: int = 0) -> DataFrame:
-    """Rows (slot, ids) from `first_slot` on; shards before it are not opened. Each shard's rows come in the order of slots."""
+def read_shards(spark: SparkSession, folder: str, length: int = 2048, shard_records: int = 8192, first_slot: int = 0, packed: bool = False) -> DataFrame:
+    """Rows (slot, ids) from `first_slot` on; shards before it are not opened. Each shard's rows come in the order of slots.
+
+    ids are numbers, or with `packed` the bytes that `training_order` returns.
+    """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
@@ -135,14 +151,39 @@ def read_shards(spark: SparkSession, folder: str, length: int = 2048, shard_reco
                 slot = shard * shard_records + np.arange(len(records))
                 for at in range(max(0, first_slot - shard * shard_records), len(records), 1024):
                     ids = records[at:at + 1024]
-                    lists = pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * length, ids.ravel().astype(np.int32))
+                    lists = pa.array([r.tobytes() for r in ids], pa.binary()) if packed else pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * length, ids.ravel().astype(np.int32))
                     yield pa.RecordBatch.from_arrays([pa.array(slot[at:at + 1024]), lists], ["slot", "ids"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     shard = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("long")
-    return files.where(shard >= first_slot // shard_records).select(shard.alias("shard"), "content").mapInArrow(decode, "slot long, ids array<int>")
+    return files.where(shard >= first_slot // shard_records).select(shard.alias("shard"), "content").mapInArrow(decode, f"slot long, ids {'binary' if packed else 'array<int>'}")
+
+
+def _slotted(n: int, key: int):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = slots(batch.column("sequence").to_numpy(), n, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slot), *(batch.column(c) for c in ("sequence", "position", "doc_id"))], ["slot", "sequence", "position", "doc_id"])
+    return place
+
+
+def stored_training_order(docs: DataFrame, folder: str, vocabulary: str | None = None, length: int = 2048, shard_records: int = 8192, key: int = 1) -> DataFrame:
+    """Write the shards of `training_order` to `folder`, which must not exist, and return its records as read from them.
+
+    The shards hold token ids only; doc_ids and n_tokens follow from the positions of the documents.
+    """
+    vocabulary = vocabulary or default_vocabulary()
+    encoded, starts, tokens = _encoded_at(docs, vocabulary)
+    n = -(-tokens // length)
+    write_shards(_in_order(encoded, starts, n, vocabulary, length, shard_records, key), folder)
+    covered = F.explode(F.sequence(F.floor(F.col("position") / length), F.floor((F.col("position") + F.col("each") - 1) / length))).alias("sequence")
+    held = starts.select("doc_id", "each", _every_copy()).select(covered, "position", "doc_id").mapInArrow(_slotted(n, key), "slot long, sequence long, position long, doc_id long")
+    contents = saved(held.groupBy("slot").agg(F.sort_array(F.collect_list(F.struct("position", "doc_id"))).getField("doc_id").alias("doc_ids"),
+                                              F.least(F.lit(length), tokens - F.first("sequence") * length).cast("int").alias("n_tokens")), "contents")
+    return (read_shards(docs.sparkSession, folder, length, shard_records, packed=True).join(small(contents, 100), "slot")
+            .select(F.floor(F.col("slot") / shard_records).cast("int").alias("shard"), "slot", "doc_ids", "n_tokens", "ids"))
 
 
 def corpus_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token-id records in training order."""
-    return training_order(read_table(spark, data_dir, "documents"))
+    """All documents as token-id records in training order, stored as binary shards and read from them."""
+    return stored_training_order(read_table(spark, data_dir, "documents"), new_folder(spark, "shards"))

@@ -17,7 +17,7 @@ from shopstar.llm.surrogates import pseudonymised
 from shopstar.llm.tables import new_folder
 from shopstar.llm.tokens import default_vocabulary, tokenizer
 from shopstar.llm.toxicity import toxicity_scores, train_toxicity
-from shopstar.llm.training_order import read_shards, slots, training_order, write_shards
+from shopstar.llm.training_order import corpus_training_order, read_shards, slots, stored_training_order, training_order, write_shards
 
 
 def filled(sizes: list[int], weights: list[float], budget: float, most: int) -> list[float]:
@@ -74,6 +74,18 @@ def test_token_ids_survive_the_round_trip(spark, docs, rows, no_docs):
     assert training_order(no_docs).isEmpty()
 
 
+def test_stored_records_equal_those_in_memory(spark, docs, no_docs, scratch_dir):
+    repeated = docs.union(docs.where("doc_id = 36"))
+    plain = lambda df: sorted((r.shard, r.slot, r.doc_ids, r.n_tokens, bytes(r.ids)) for r in df.collect())
+    stored = stored_training_order(repeated, new_folder(spark, "shards"), length=64, shard_records=50)
+    assert plain(stored) == plain(training_order(repeated, length=64, shard_records=50))
+    assert stored_training_order(no_docs, new_folder(spark, "shards")).isEmpty()
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    corpus = corpus_training_order(spark, scratch_dir)
+    folder = {f.rsplit("/", 1)[0] for f in corpus.inputFiles() if "/shards-" in f}
+    assert len(folder) == 1 and read_shards(spark, *folder).count() == corpus.count() > 0
+
+
 def test_corpus_totals_count_every_document(spark, docs, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     key = ["source", "lang", "tokenizer"]
