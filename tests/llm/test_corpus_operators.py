@@ -118,6 +118,19 @@ def test_shards_are_even_and_keep_copies_together(docs, rows, no_docs):
     assert sharded_documents(no_docs).isEmpty()
 
 
+def test_copies_stay_together_beside_a_group_larger_than_a_shard(spark):
+    common = [(i, "common text " * 5) for i in range(0, 6000, 3)]
+    copies = [(i, f"copied text {i % 60:03} " * 4) for i in range(1, 1800, 3)]
+    others = [(i, f"other text {i:05} " * 4) for i in range(2, 9000, 3)]
+    placed = sharded_documents(spark.createDataFrame([*common, *copies, *others], "doc_id long, text string")).collect()
+    where, load = defaultdict(set), Counter()
+    for r in placed:
+        load[r.shard] += r.size
+        where[r.text_crc32].add(r.shard)
+    assert sorted(map(len, where.values()))[-2:] == [1, 8] and len(placed) == 5600
+    assert max(load.values()) - min(load.values()) <= sum(load.values()) / 8 / 100
+
+
 def test_a_group_larger_than_a_shard_is_split(spark):
     nodes = spark.range(3000).selectExpr("id as node", "10L as size")
     links = spark.range(1, 2000).selectExpr("0L as a", "id as b")
