@@ -39,15 +39,16 @@ KINDS = {
     "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?[A-Za-z0-9/+_=-]{8,}+",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "ip": rf"(?<![\d.]){_octet}(?:\.{_octet}){{3}}(?!\.?\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
-    "given_name": rf"(?=\p{{Lu}})(?:{_names})(?!\p{{L}})",
+    "ip": rf"(?<!\d)(?<!\d\.){_octet}(?:\.{_octet}){{3}}(?!\.?\d)",
+    "ssn": r"(?<!\d)(?<!\d-)\d{3}-\d{2}-\d{4}(?!-?\d)",
+    "phone": r"(?<![A-Za-z0-9+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![A-Za-z0-9+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    "card": r"(?<!\d)(?<!\d-)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!-?\d)",
+    "given_name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_names})(?!\p{{L}})",
     "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_names}|(?:{_titles})\.?) )\p{{Lu}}\p{{L}}+",
 }
-#: An entity begins where no letter or digit stands before it, which spares the search most places of a text.
-ANY = r"(?<![\w\x80-\x{10ffff}])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
+#: No entity begins behind an ASCII letter or digit, which spares the search most places of a text; names do not begin behind any letter.
+#: An underscore may stand before an entity, so that a secret's label can have a prefix such as client_.
+ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
 DIGITS_ONLY = ("phone", "card", "ssn")
 
 #: A character is replaced by one of its own set; others stay.

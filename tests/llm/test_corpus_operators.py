@@ -205,6 +205,17 @@ def test_surrogates_keep_kind_format_and_identity(spark, docs, no_docs):
     assert pseudonymised(docs, "k").drop("n_replaced").columns == docs.columns and pseudonymised(no_docs, "k").isEmpty()
 
 
+def test_entities_are_found_behind_any_mark(spark):
+    # All personal data here is made up.
+    entities = ["jo.doe7@shop.example", "+1 555 010 4477", "4111 1111 1111 1111", "123-45-6789", "192.0.2.17"]
+    marks = ["“", "«", "—", "\u00a0", "中", "_", "-", "("]
+    texts = [f"see {mark}{entity} now" for mark in marks for entity in entities]
+    secrets = ["DB_PASSWORD=abcdef0123456789", "client_secret=abcdef0123456789", "access_token: abcdef0123456789"]
+    new = pseudonymised(spark.createDataFrame(list(enumerate([*texts, *secrets])), "doc_id long, text string"), "k").collect()
+    assert [r.text for r in new if r.n_replaced != 1] == []
+    assert all(r.text.startswith(secrets[r.doc_id - len(texts)][:12]) and "abcdef0123456789" not in r.text for r in new if r.doc_id >= len(texts))
+
+
 def test_many_entities_stay_distinct(spark):
     given = spark.range(3000).selectExpr("id as doc_id", "concat('10.0.', id div 250, '.', id % 250) as text")
     new = pseudonymised(given, "k")
