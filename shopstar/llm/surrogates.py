@@ -12,25 +12,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.llm.names import GIVEN_NAMES, SURROGATE_NAMES, WORD_NAMES, either
 from shopstar.llm.tables import read_table, saved, small
 
-#: Common given names by gender and script, and as many surrogates for each group.
-GIVEN_NAMES = {
-    ("female", "Latin"): "Jennifer Elizabeth Barbara Margaret Katharina Brigitte Françoise Nathalie Guadalupe Francisca",
-    ("male", "Latin"): "Christopher Matthew William Benjamin Wolfgang Jürgen Jean-Pierre Guillaume Alejandro Fernando",
-    ("female", "Cyrillic"): "Анастасия Екатерина Светлана Татьяна Людмила",
-    ("male", "Cyrillic"): "Александр Дмитрий Владимир Николай Михаил",
-}
-SURROGATE_NAMES = {
-    ("female", "Latin"): "Charlotte Penelope Florence Beatrice Friederike Annemarie Madeleine Clémence Valentina Esperanza",
-    ("male", "Latin"): "Frederick Theodore Nicholas Augustus Siegfried Lorenz Jean-Marc Maxime Santiago Leonardo",
-    ("female", "Cyrillic"): "Валентина Маргарита Вероника Полина Ксения",
-    ("male", "Cyrillic"): "Константин Станислав Григорий Тимофей Всеволод",
-}
 TITLES = "Mr Mrs Ms Dr Herr Frau Señor Señora Monsieur Madame Господин Госпожа"
 
-_names = "|".join(n for names in GIVEN_NAMES.values() for n in names.split())
+_names = either([n for names in GIVEN_NAMES.values() for n in names])
 _titles = "|".join(TITLES.split())
+#: A capitalised word of a name, such as O'Neil or Smith-Jones.
+_part = r"\p{Lu}\p{L}{1,24}+(?:['’-]\p{Lu}\p{L}{1,24}+){0,2}|\p{Lu}['’]\p{Lu}\p{L}{1,24}+"
+#: Another word or initial of the name; written out up to three times, as a look-behind takes no repeated group.
+_before = r"(?: \p{Lu}(?:\.|[\p{L}'’-]{1,24}))?"
 _octet = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 #: Kinds in the order in which a text is searched for them. No pattern can start again inside a run it has passed, so that long texts take linear time.
@@ -43,8 +35,9 @@ KINDS = {
     "ssn": r"(?<!\d)(?<!\d-)\d{3}-\d{2}-\d{4}(?!-?\d)",
     "phone": r"(?<![A-Za-z0-9+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![A-Za-z0-9+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "card": r"(?<!\d)(?<!\d-)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!-?\d)",
-    "given_name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_names})(?!\p{{L}})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_names}|(?:{_titles})\.?) )\p{{Lu}}\p{{L}}+",
+    "given_name": rf"(?=\p{{Lu}})(?<!\p{{L}}){_names}(?!\p{{L}})(?:(?<!(?<!\p{{L}}){either(WORD_NAMES)})|(?= \p{{Lu}}|$))",
+    # All capitalised words that follow a title or given name.
+    "surname": rf"(?=\p{{Lu}})(?<=[\p{{L}}.] )(?<=(?<!\p{{L}})(?:{_names}|(?:{_titles})\.?){_before * 3} )(?:{_part})",
 }
 #: No entity begins behind an ASCII letter or digit, which spares the search most places of a text; names do not begin behind any letter.
 #: An underscore may stand before an entity, so that a secret's label can have a prefix such as client_.
@@ -88,9 +81,9 @@ def _given(identity: Column, key: str) -> Column:
     """Names of one gender and script turn by a keyed number of places into the surrogates of that group."""
     cases = []
     for group, names in GIVEN_NAMES.items():
-        own, new = names.split(), SURROGATE_NAMES[group].split()
-        place = F.array_position(F.array(*map(F.lit, own)), identity)
-        cases.append(F.when(place > 0, F.element_at(F.array(*map(F.lit, new)), (F.pmod(place + F.xxhash64(F.lit(key), F.lit(" ".join(group))), F.lit(len(new))) + 1).cast("int"))))
+        new = SURROGATE_NAMES[group]
+        place = F.array_position(F.split(F.lit(" ".join(names)), " "), identity)
+        cases.append(F.when(place > 0, F.element_at(F.split(F.lit(" ".join(new)), " "), (F.pmod(place + F.xxhash64(F.lit(key), F.lit(" ".join(group))), F.lit(len(new))) + 1).cast("int"))))
     return F.coalesce(*cases)
 
 

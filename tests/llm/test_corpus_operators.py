@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstar.llm.mixing import mixed, mixing_plan
+from shopstar.llm.names import GIVEN_NAMES, SURROGATE_NAMES
 from shopstar.llm.neighbours import nearest_neighbours
 from shopstar.llm.rollups import TokenTotals, corpus_token_totals, token_counts
 from shopstar.llm.shards import balanced_shards, sharded_documents
@@ -216,6 +217,16 @@ def test_entities_are_found_behind_any_mark(spark):
     assert all(r.text.startswith(secrets[r.doc_id - len(texts)][:12]) and "abcdef0123456789" not in r.text for r in new if r.doc_id >= len(texts))
 
 
+def test_whole_names_are_replaced(spark):
+    # Invented persons.
+    texts = ["Then John Smith left", "Ask Mary Jones", "so Anna said", "Mr John Smith wrote", "Dr. Xander Quill Moore spoke", "by Mark O'Neil", "Charlotte Smith-Jones came", "Mark this. Will it rain? Annabel"]
+    gone = ["John Smith", "Mary Jones", "Anna", "John Smith", "Xander Quill Moore", "Mark O'Neil", "Charlotte Smith-Jones", ""]
+    new = {r.doc_id: (r.text, r.n_replaced) for r in pseudonymised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    assert [new[i][1] for i in range(8)] == [2, 2, 1, 2, 3, 2, 2, 0] and new[7][0] == texts[7]
+    assert not any(part in new[i][0].replace("-", " ").split() for i, name in enumerate(gone) for part in name.replace("-", " ").split())
+    assert all(len(SURROGATE_NAMES[group]) >= len(names) and not {*SURROGATE_NAMES[group]} & {*names} for group, names in GIVEN_NAMES.items())
+
+
 def test_many_entities_stay_distinct(spark):
     given = spark.range(3000).selectExpr("id as doc_id", "concat('10.0.', id div 250, '.', id % 250) as text")
     new = pseudonymised(given, "k")
