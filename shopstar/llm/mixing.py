@@ -27,8 +27,8 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], budget: float, passes:
     # Sources fill up in the order of full_at; the budget ends before the first that is still open then.
     filling = Window.partitionBy(F.lit(0)).orderBy("full_at", F.col("source").asc_nulls_last())
     rest = budget * F.sum("source_size").over(Window.partitionBy(F.lit(0))) - F.coalesce(F.sum(passes * F.col("source_size")).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ended = weighed.withColumn("ends_at", rest / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing)))
-    end = F.coalesce(F.min(F.when(F.col("ends_at") <= F.col("full_at"), F.struct("full_at", "ends_at"))).over(Window.partitionBy(F.lit(0))).getField("ends_at"), F.max("full_at").over(Window.partitionBy(F.lit(0))))
+    ended = weighed.withColumn("ends_at", rest / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))).withColumn("turn", F.row_number().over(filling))
+    end = F.coalesce(F.min(F.when(F.col("ends_at") <= F.col("full_at"), F.struct("turn", "ends_at"))).over(Window.partitionBy(F.lit(0))).getField("ends_at"), F.max("full_at").over(Window.partitionBy(F.lit(0))))
     return ended.select("source", "source_size", "weight", F.least(F.col("weight") * end, (passes * F.col("source_size")).cast("double")).alias("target"))
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopstar.llm.mixing import mixed, mixing_plan
+from shopstar.llm.mixing import mixed, mixing_plan, targets
 from shopstar.llm.names import GIVEN_NAMES, SURROGATE_NAMES
 from shopstar.llm.neighbours import nearest_neighbours
 from shopstar.llm.rollups import TokenTotals, corpus_token_totals, token_counts
@@ -51,6 +51,12 @@ def test_mix_meets_its_targets(docs, rows, no_docs):
     assert mixed(docs).columns == docs.columns and mixed(no_docs).isEmpty()
 
 
+def test_sources_of_equal_size_spend_the_whole_budget(spark):
+    sizes = spark.createDataFrame([(f"s{i}", 100) for i in range(6)], "source string, size long")
+    found = {r.source: r.target for r in targets(sizes, (3, 1, 2), 1.5, 2).collect()}
+    assert [found[s] for s in sorted(found)] == pytest.approx(filled([100] * 6, [3, 1, 2] * 2, 1.5, 2)) and sum(found.values()) == pytest.approx(900)
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 1000, 65537])
 def test_slots_are_a_permutation(n):
     assert sorted(slots(np.arange(n), n, 3)) == list(range(n))
