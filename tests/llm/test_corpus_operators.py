@@ -16,7 +16,7 @@ from shopstar.llm.rollups import TokenTotals, corpus_token_totals, token_counts
 from shopstar.llm.shards import balanced_shards, sharded_documents
 from shopstar.llm.surrogates import pseudonymised
 from shopstar.llm.tables import new_folder
-from shopstar.llm.tokens import default_vocabulary, tokenizer
+from shopstar.llm.tokens import Tokenizer, default_vocabulary, tokenizer
 from shopstar.llm.toxicity import toxicity_scores, train_toxicity
 from shopstar.llm.training_order import corpus_training_order, read_shards, slots, stored_training_order, training_order, write_shards
 
@@ -237,3 +237,34 @@ def test_many_entities_stay_distinct(spark):
     given = spark.range(3000).selectExpr("id as doc_id", "concat('10.0.', id div 250, '.', id % 250) as text")
     new = pseudonymised(given, "k")
     assert new.select("text").distinct().count() == 3000 and new.join(given, "text").isEmpty()
+
+
+def test_mix_is_the_queue_up_to_the_budget(spark, docs, rows):
+    plan = {r.doc_id: r for r in mixing_plan(docs, weights=(3, 1, 2), budget=1.5, passes=2).collect()}
+    sources = sorted({r[3] for r in rows}, key=lambda s: (s is None, s))
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sources)}
+    source, size = {r[0]: r[3] for r in rows}, {d: r.size for d, r in plan.items()}
+    queue = []
+    for s in sources:
+        sent = 0
+        # The order within a source is the plan's own; all else follows from it.
+        own = sorted((d for d in plan if source[d] == s), key=lambda d: (plan[d].finish, size[d] > 0))
+        for _ in range(2):
+            for d in own:
+                sent += size[d]
+                queue.append((sent / weight[s], d))
+    left, taken = 1.5 * sum(size.values()), dict.fromkeys(plan, 0)
+    for _, d in sorted(queue):
+        if size[d] / 2 >= left:
+            break
+        left -= size[d]
+        taken[d] += 1
+    assert {d: r.copies for d, r in plan.items() if r.size} == {d: n for d, n in taken.items() if size[d]}
+
+
+def test_long_white_space_has_the_ids_of_its_pattern(spark):
+    tokens = Tokenizer(default_vocabulary())
+    for text in (" " * 20_000 + "b", "a" + " \n" * 10_000, "a" + "\t" * 12_000 + "b c"):
+        assert tokens.encode(text).tolist() == tokens._encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, " " * 1_000_000, "s", "en"), (2, "a" + " " * 1_000_000 + "b", "s", "en")], "doc_id long, text string, source string, lang string")
+    assert sum(r.n_tokens for r in training_order(docs, length=4096).collect()) == sum(r.n_tokens for r in token_counts(docs, "v").collect()) + 2
