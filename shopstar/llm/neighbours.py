@@ -18,8 +18,6 @@ from shopstar.llm.tables import read_table, saved
 
 BLOCK = 8192
 QUERIES_AT_ONCE = 512
-#: A query looks at so many vectors in each table at least, on average; smaller collections are searched whole.
-LEAST_SEEN = 500
 
 
 def _turned(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -37,8 +35,8 @@ def _turned(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return x
 
 
-def _buckets(tables: int, probes: int, share: float = 0):
-    """Buckets of each vector in each table: those of its closest `probes` axes, or of a `share` of all axes if those are more."""
+def _buckets(tables: int, probes: int | None, used: int | None = None):
+    """Buckets of each vector in the first `used` tables: those of its closest `probes` axes, or of all."""
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, ids = batch.column("vector"), batch.column("id").to_numpy()
@@ -49,10 +47,9 @@ def _buckets(tables: int, probes: int, share: float = 0):
                 unit = x / np.abs(x).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 data = [v.tobytes() for v in x]
-                for t in range(tables):
+                for t in range(used or tables):
                     y = _turned(unit, np.random.default_rng([t, 11]))
-                    axes = np.argsort(-np.concatenate([y, -y], axis=1), axis=1, kind="stable")
-                    axes = axes[:, :max(probes, int(np.ceil(share * axes.shape[1])))]
+                    axes = np.argsort(-np.concatenate([y, -y], axis=1), axis=1, kind="stable")[:, :probes]
                     for p in range(axes.shape[1]):
                         bucket = (int(size) * tables + t) * (1 << 20) + axes[:, p]
                         yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(ids[rows]), pa.array(data, pa.binary())], ["bucket", "id", "vector"])
@@ -91,13 +88,14 @@ def _nearest(keep: int):
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 16, probes: int = 4) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 16, probes: int = 8) -> DataFrame:
     """The k nearest vectors found for each query by Euclidean distance: query_id, rank (from 1), vec_id, score.
 
     `vectors` and `queries` have vec_id and embedding; a query's own vec_id is left out of its result. Ties go to the smaller
     vec_id. Vectors that are null, empty, zero, or hold null or non-finite components take no part, and only vectors of one
-    length are compared. Equal vectors are searched as one, of which each query needs k + 1 ids at most. Sixteen tables with four probes find
-    over 95 % of the neighbours of random directions, the hardest data, by looking at a third of it; clustered data does with fewer tables.
+    length are compared. Equal vectors are searched as one, of which each query needs k + 1 ids at most. Sixteen tables with eight probes
+    find over 95 % of the neighbours of 64-dimensional random directions, the hardest data, by looking at two thirds of it; clustered data
+    does with fewer. A query for which they hold fewer than k vectors is compared with all.
     """
     def usable(df: DataFrame) -> DataFrame:
         wide = F.transform("embedding", lambda x: x.cast("double"))
@@ -110,16 +108,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tabl
     nodes = saved(members.groupBy("vector").agg(F.min("vec_id").alias("id"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
     schema = "bucket long, id long, vector binary"
     placed = saved(nodes.select("id", "vector").mapInArrow(_buckets(tables, 1), schema), "buckets")
-    share = min(1.0, LEAST_SEEN / max(1, nodes.count()))
     # One row for each bucket: at most twice the padded dimension for each table.
     blocks = F.broadcast(placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     stored = placed.join(blocks, "bucket").select("bucket", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(1).alias("role"), "id", "vector")
-    asked = (usable(queries).select(F.col("vec_id").alias("id"), "vector").mapInArrow(_buckets(tables, probes, share), schema).join(blocks, "bucket")
-             .select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("role"), "id", "vector"))
-    found = (stored.union(asked).repartition("bucket", "block").sortWithinPartitions("bucket", "block", "role")
-             .mapInArrow(_nearest(k + 1), "query_id long, node long, score double").groupBy("query_id", "node").agg(F.min("score").alias("score")))
+    asking = usable(queries).select(F.col("vec_id").alias("id"), "vector")
     by_node = Window.partitionBy("query_id").orderBy("score", "node")
-    short = saved(found.withColumn("n", F.rank().over(by_node)).where(F.col("n") <= k + 1), "shortlist")
+
+    def shortlist(some: DataFrame, probes: int | None, used: int | None = None) -> DataFrame:
+        asked = (some.mapInArrow(_buckets(tables, probes, used), schema).join(blocks, "bucket")
+                 .select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("role"), "id", "vector"))
+        found = (stored.union(asked).repartition("bucket", "block").sortWithinPartitions("bucket", "block", "role")
+                 .mapInArrow(_nearest(k + 1), "query_id long, node long, score double").groupBy("query_id", "node").agg(F.min("score").alias("score")))
+        return saved(found.withColumn("n", F.rank().over(by_node)).where(F.col("n") <= k + 1), "shortlist")
+
+    short = shortlist(asking, probes)
+    enough = short.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") > k)
+    lacking = saved(asking.join(enough, "id", "left_anti"), "lacking")
+    if not lacking.isEmpty():
+        # All buckets of one table hold every vector once.
+        short = short.join(enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(shortlist(lacking, None, 1))
     by_vector = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (short.join(nodes.select(F.col("id").alias("node"), F.explode("ids").alias("vec_id")), "node").where("vec_id != query_id")
             .withColumn("rank", F.row_number().over(by_vector)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
