@@ -22,6 +22,8 @@ from shopstar.llm.words import BYTE_VALUES, SLICE_BYTES, Texts, mix, powers, sli
 ANCHOR = 64
 #: Contexts sorted at once in a task. Anchors in more surroundings than that are compared by counting hashes of whole stretches instead.
 SORTED_AT_ONCE = 5_000
+#: Anchors in equal surroundings that occur more often than this are matched where they lie, not gathered in one task.
+SPREAD = 20_000
 
 
 def anchors(texts: Texts, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -257,7 +259,11 @@ def repeated_passages(docs: DataFrame, least: int = 400, sorted_at_once: int = S
     decided = (shared.join(matched, ["anchor", "context"], "left")
                .select("anchor", "context", F.when(F.col("times") > 1, 0).otherwise(F.col("low")).alias("low"), F.when(F.col("times") > 1, None).otherwise(F.col("high")).alias("high"), "times")
                .where("times > 1 or low is not null"))
-    covered = found.join(decided, ["anchor", "context"]).select("doc_id", (F.col("first") + F.col("low")).alias("start"), (F.coalesce(F.col("first") + F.col("high"), "last") + least).alias("end"))
+    # One in SPREAD anchors at most is held by so many stretches, so those few can be sent to all of them.
+    decided = saved(decided, "decided")
+    key, often = ["anchor", "context"], F.broadcast(decided.where(F.col("times") > SPREAD))
+    placed = found.join(often, key).unionByName(found.join(often, key, "left_anti").join(decided.where(F.col("times") <= SPREAD), key))
+    covered = placed.select("doc_id", (F.col("first") + F.col("low")).alias("start"), (F.coalesce(F.col("first") + F.col("high"), "last") + least).alias("end"))
     joined = F.aggregate(F.sort_array(F.collect_list(F.struct("start", "end"))), F.array().cast("array<struct<start:int,end:int>>"),
                          lambda a, s: F.when((F.size(a) > 0) & (s.start <= F.element_at(a, -1).end),
                                              F.concat(F.slice(a, 1, F.size(a) - 1), F.array(F.struct(F.element_at(a, -1).start.alias("start"), F.greatest(F.element_at(a, -1).end, s.end).alias("end"))))).otherwise(F.concat(a, F.array(s))))
@@ -277,7 +283,7 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the bytes that strings of 400 bytes repeat and a digest of the rest."""
+    """Per document, the bytes that strings of 400 bytes repeat, a digest of the rest, and the rest as text, with � for characters cut in two."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     removed = F.aggregate(F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")), F.lit(0).cast("long"), lambda a, s: a + s.end - s.start)
-    return without_spans(docs, repeated_passages(docs)).select("doc_id", text_bytes("text").alias("n_bytes"), removed.alias("n_removed"), F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return without_spans(docs, repeated_passages(docs)).select("doc_id", text_bytes("text").alias("n_bytes"), removed.alias("n_removed"), F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
