@@ -17,19 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.plans import analytics as AN
+from shopstar.plans import baskets as B
+from shopstar.plans import corrections as C
 from shopstar.plans import dashboards as D
+from shopstar.plans import history as H
 from shopstar.plans import load as L
 from shopstar.plans import measures as M
 from shopstar.plans import profiling as PR
 from shopstar.plans import quality as Q
 from shopstar.plans import reports as R
 from shopstar.operators.conform import conform_sales
-from shopstar.schemas import STAR_TABLES
+from shopstar.schemas import FEED_TABLES, STAR_TABLES
 from shopstar.session import checkpoint_root
-from shopstar.sources.feeds import Feeds, preview_staging as _preview, read_feeds, stage_feeds as _stage
+from shopstar.sources.feeds import Feeds, preview_staging as _preview, read_delivery_files, read_feeds, stage_feeds as _stage, write_delivery_files
 from shopstar.sources.store import ConcurrentCommit, Warehouse, WarehouseStore
 
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[int, str], tuple[tuple, Warehouse]] = {}
 log = logging.getLogger(__name__)
 
 
@@ -53,10 +56,16 @@ def feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The star of every delivery under data_dir; deliveries that its load log lacks are applied first."""
+    """The star of every delivery under data_dir; deliveries that its load log lacks are applied first.
+
+    The feeds are only searched for such deliveries when their files are not those of this session's last search.
+    """
     root, delivered = warehouse_root(spark, data_dir), feeds(spark, data_dir)
-    key = (id(spark), root)
-    wh = _WAREHOUSES.get(key) or WarehouseStore(spark, root).open()
+    key, files = (id(spark), root), _files(spark, data_dir, delivered)
+    seen, wh = _WAREHOUSES.get(key, (None, None))
+    if seen == files:
+        return wh
+    wh = WarehouseStore(spark, root).open()
     while wh is None or _pending(delivered, wh):
         try:
             wh = L.load_deliveries(spark, delivered, root)
@@ -64,10 +73,19 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         except ConcurrentCommit:
             # Another process is loading too: go on from what it has committed.
             wh = WarehouseStore(spark, root).open()
-    _WAREHOUSES[key] = wh
+    _WAREHOUSES[key] = files, wh
     return wh
 
 
+def _files(spark: SparkSession, data_dir: str, delivered: Feeds) -> tuple:
+    """What tells one state of the delivered files from another, without opening them: their names and when the tables changed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    tables = [path(f"{_abs(data_dir).rstrip('/')}/{t}.parquet") for t in FEED_TABLES.values()]
+    changed = [t.getFileSystem(conf).getFileStatus(t).getModificationTime() for t in tables]
+    return (*changed, *(hash(tuple(df.inputFiles())) for _, df in delivered.items()))
+
+
 def _pending(delivered: Feeds, wh: Warehouse) -> bool:
     ids = delivered.sales.select("batch_id").union(delivered.churn.select("batch_id")).union(delivered.ab_test.select("batch_id"))
     return not ids.distinct().join(wh.load_log.select("batch_id"), "batch_id", "left_anti").isEmpty()
@@ -182,6 +200,31 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def load_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every delivery as the three CSV files in which it arrives, load a new warehouse from these, and return its log."""
+    run = scratch_dir(spark, "csv-deliveries")
+    deliveries = write_delivery_files(feeds(spark, data_dir), f"{run}/files")
+    wh = L.load_deliveries(spark, read_delivery_files(spark, f"{run}/files", deliveries), f"{run}/warehouse")
+    return L.load_log(wh).orderBy("loaded_at", "batch_id")
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each customer has had, written as a table of its own."""
+    out = scratch_dir(spark, "customer-history")
+    H.customer_history(feeds(spark, data_dir), warehouse(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def repair_rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load rejected deliveries without the rows that break a rule, in a new warehouse, and report what they then add."""
+    return C.repair_rejected_deliveries(feeds(spark, data_dir), warehouse(spark, data_dir), scratch_dir(spark, "repair"))
+
+
+def withdraw_resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take deliveries that were sent twice out of a copy of the warehouse, and report what that removes."""
+    return C.withdraw_resent_deliveries(feeds(spark, data_dir), warehouse(spark, data_dir), scratch_dir(spark, "resent"))
+
+
 # ---------------------------------------------------------------------------
 # Reports, checks, dashboards, analytics
 # ---------------------------------------------------------------------------
@@ -226,6 +269,7 @@ dq_min_rows = _over_star(Q.dq_min_rows, "dq_min_rows")
 dq_sanity = _over_star(Q.dq_sanity, "dq_sanity")
 
 churn_kpi_cards = _over_star(D.churn_kpi_cards, "churn_kpi_cards")
+churn_overview_page = _over_star(D.churn_overview_page, "churn_overview_page")
 churn_rate_by_month = _over_star(D.churn_rate_by_month, "churn_rate_by_month")
 churn_rate_by_segment = _over_star(D.churn_rate_by_segment, "churn_rate_by_segment")
 slicer_values = _over_star(D.slicer_values, "slicer_values")
@@ -246,6 +290,7 @@ ab_confidence_intervals = _over_star(D.ab_confidence_intervals, "ab_confidence_i
 ab_lift_with_intervals = _over_star(D.ab_lift_with_intervals, "ab_lift_with_intervals")
 experiment_revenue_per_user = _over_star(D.experiment_revenue_per_user, "experiment_revenue_per_user")
 
+products_bought_together = _over_star(B.products_bought_together, "products_bought_together")
 rfm_segments = _over_star(AN.rfm_segments, "rfm_segments")
 customer_segments_kmeans = _over_star(AN.customer_segments_kmeans, "customer_segments_kmeans")
 approx_distinct_buyers_by_month = _over_star(AN.approx_distinct_buyers_by_month, "approx_distinct_buyers_by_month")

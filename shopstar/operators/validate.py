@@ -7,7 +7,7 @@ Every feed row gets the list of rules it breaks:
 * ``bad_type``: non-blank text that is not a date, integer or decimal where one is loaded;
 * ``out_of_range``: a date outside the calendar, quantity <= 0, negative revenue or
   spend, an engagement score of 1000 or more;
-* ``bad_value``: an enumeration outside its allowed values;
+* ``bad_value``: non-blank text outside its field's allowed values;
 * ``duplicate_key``: a churn row whose customer recurs within its delivery;
 * ``no_first_seen``: a churn row with no last order date and no sale of that customer
   in the delivery, which would leave a new customer without a first-seen date.
@@ -43,7 +43,7 @@ REQUIRED = {
     "sales": ["customer_id", "product_id", "order_date", "category", "product_name", "region",
               "quantity", "revenue", "gross_profit"],
     "churn": ["customer_id", "region", "income_band", "membership_status", "total_spend", "num_orders"],
-    "ab_test": ["user_id", "experiment_name"],
+    "ab_test": ["user_id", "experiment_name", "ab_group"],
 }
 # Typed fields per feed: (column, kind).
 TYPED = {
@@ -107,8 +107,7 @@ def _bad_value(feed: str) -> Column:
         return _any([P.not_blank("income_band") & ~F.col("income_band").isin(*INCOME_BANDS),
                      P.not_blank("membership_status") & ~F.col("membership_status").isin(*MEMBERSHIP_STATUSES)])
     if feed == "ab_test":
-        # group is not a required field, so a blank group is an invalid value.
-        return ~F.coalesce(F.col("ab_group").isin(*AB_GROUPS), F.lit(False))
+        return P.not_blank("ab_group") & ~F.col("ab_group").isin(*AB_GROUPS)
     return F.lit(False)
 
 

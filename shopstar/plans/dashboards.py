@@ -86,6 +86,35 @@ def churn_kpi_cards(wh: Warehouse, filters: dict | None = None) -> DataFrame:
                       "churned_revenue")
 
 
+#: Slicer choices with which the overview page opens.
+OVERVIEW_SLICERS = {"region": ["North", "South"], "membership_status": ["Standard"], "full_date": ("2024-07-01", "2025-06-30")}
+
+
+def churn_overview_page(wh: Warehouse, filters: dict | None = OVERVIEW_SLICERS) -> DataFrame:
+    """All data of the churn overview: the cards, and the charts by membership, region and month, one row for each bar.
+
+    Customers count in the month of their churn date, revenue of churned customers in that of the sale. Measures
+    of no rows are NULL; labels for which all are NULL are left out, the cards never. Both facts are reduced to one row per region,
+    membership and month before they are laid out for the visuals.
+    """
+    cut = filtered(wh, filters)
+    who = wh.dim_customer.select("customer_id", "region", "membership_status")
+    month = (F.floor(F.col("date_key") / 100)).cast("int").alias("month")
+    keys = ["region", "membership_status", "month"]
+    counts = cut.fact_churn.select("customer_id", "churn_flag", month).join(who, "customer_id").groupBy(*keys).agg(_customers(), _churned())
+    sales = cut.fact_sales.groupBy("customer_id", month).agg(F.sum("revenue").alias("revenue"))
+    revenue = sales.join(churned_customer_ids(wh), "customer_id").join(who, "customer_id").groupBy(*keys).agg(F.sum("revenue").alias("revenue"))
+    cells = counts.unionByName(revenue, allowMissingColumns=True)
+    text = F.concat_ws("-", F.floor(F.col("month") / 100), F.lpad((F.col("month") % 100).cast("string"), 2, "0"))
+    places = [("cards", F.lit("all")), ("membership", F.col("membership_status")), ("region", F.col("region")), ("month", F.when(F.col("month").isNotNull(), text))]
+    laid_out = cells.select(F.explode(F.array(*(F.struct(F.lit(v).alias("visual"), label.alias("label")) for v, label in places))).alias("at"), "customers", "churned", "revenue").select("at.*", "customers", "churned", "revenue")
+    cards = wh.fact_churn.sparkSession.createDataFrame([("cards", "all")], "visual string, label string")
+    total = laid_out.unionByName(cards, allowMissingColumns=True).where("label is not null").groupBy("visual", "label").agg(
+        F.nullif(F.sum("customers"), F.lit(0)).alias("customers"), F.nullif(F.sum("churned"), F.lit(0)).alias("churned"), F.sum("revenue").cast(MONEY_SUM).alias("churned_revenue"))
+    return (total.where("visual = 'cards' or customers is not null or churned_revenue is not null")
+            .select("visual", "label", "customers", "churned", P.ratio(F.col("churned"), F.col("customers")).alias("churn_rate"), "churned_revenue").orderBy("visual", "label"))
+
+
 def churn_rate_by_month(wh: Warehouse, filters: dict | None = None) -> DataFrame:
     """Churn counts and rate per year-month of the churn date, with churners' share of all customers."""
     dates, others = split_dates(filters)

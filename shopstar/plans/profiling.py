@@ -133,7 +133,10 @@ def dropped_rows_report(wh: Warehouse) -> DataFrame:
 
 
 def late_sales_by_delivery(feeds: Feeds, wh: Warehouse, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Per loaded delivery: sales rows, rows ordered more than late_after_days before landing, their revenue."""
+    """Per loaded delivery: sales rows, rows ordered more than late_after_days before landing, their revenue.
+
+    A delivery without sales has a row of zeros.
+    """
     s = conform_sales(accepted_rows(feeds, wh).sales.drop("seq"))
     late = F.datediff(F.to_date("loaded_at"), F.col("order_date")) > late_after_days
     g = s.groupBy("batch_id").agg(
@@ -141,7 +144,9 @@ def late_sales_by_delivery(feeds: Feeds, wh: Warehouse, late_after_days: int = L
         F.count_if(late).alias("late_rows"),
         F.min("order_date").alias("oldest_order_date"),
         F.coalesce(F.sum(F.when(late, F.col("revenue"))), F.lit(0)).cast(MONEY_SUM).alias("late_revenue"))
-    return g.orderBy("batch_id")
+    all_ = accepted_deliveries(wh).select("batch_id").join(g, "batch_id", "left")
+    return all_.na.fill(0, ["sales_rows", "late_rows"]).withColumn(
+        "late_revenue", F.coalesce("late_revenue", F.lit(0)).cast(MONEY_SUM)).orderBy("batch_id")
 
 
 def customer_upsert_counts(feeds: Feeds, wh: Warehouse) -> DataFrame:

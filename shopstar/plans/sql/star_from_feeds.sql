@@ -73,11 +73,11 @@ chk_ab AS (
     coalesce(length(user_id) > 20 OR length(experiment_name) > 100 OR length("group") > 20 OR length(converted) > 10
       OR length(conversion_date) > 20 OR length(revenue) > 20 OR length(page_views) > 20
       OR length(time_on_site_secs) > 20, false) AS r_too_long,
-    (coalesce(user_id, '') = '' OR coalesce(experiment_name, '') = '') AS r_missing,
+    (coalesce(user_id, '') = '' OR coalesce(experiment_name, '') = '' OR coalesce("group", '') = '') AS r_missing,
     ((coalesce(conversion_date, '') <> '' AND p_conversion_date IS NULL)
       OR (coalesce(revenue, '') <> '' AND NOT regexp_full_match(revenue, '-?[0-9]{1,10}(\.[0-9]+)?'))) AS r_bad_type,
     coalesce(p_conversion_date < DATE '2020-01-01' OR p_conversion_date > DATE '2030-12-31', false) AS r_out_of_range,
-    coalesce("group" NOT IN ('control', 'treatment'), true) AS r_bad_value,
+    coalesce("group" <> '' AND "group" NOT IN ('control', 'treatment'), false) AS r_bad_value,
     false AS r_duplicate_key, false AS r_no_first_seen
   FROM stg_ab
 ),

@@ -6,6 +6,7 @@ A delivery is one drop of the three feeds; its rows share ``batch_id`` and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +101,64 @@ def read_delivery_csv(spark: SparkSession, folder: str, batch_id: int, loaded_at
                     for feed in FEEDS})
 
 
+def _csv_field(c: str) -> Column:
+    """A field as CSV text: quoted, with inner quotes doubled, if it holds a comma, quote or line break; NULL is empty."""
+    quoted = F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(F.col(c).rlike(r'[,"\r\n]'), quoted).otherwise(F.col(c)), F.lit(""))
+
+
+def write_delivery_files(feeds: Feeds, folder: str) -> DataFrame:
+    """Write every delivery as three CSV files, ``<folder>/batch_id=<id>/sales_raw.csv`` and so on; ``folder`` must not exist.
+
+    Files are UTF-8 with a header line; a feed without rows is its header alone. Each file is written by one
+    task, all files in parallel. Returns (batch_id, loaded_at) of the deliveries, which CSV files do not carry.
+    """
+    spark = feeds.sales.sparkSession
+    stamps = [df.select("batch_id", "loaded_at") for _, df in feeds.items()]
+    deliveries = stamps[0].unionAll(stamps[1]).unionAll(stamps[2]).groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
+    deliveries.write.parquet(f"{folder}/_deliveries")
+    deliveries = spark.read.parquet(f"{folder}/_deliveries")
+    lines = None
+    for feed, df in feeds.items():
+        header = deliveries.select("batch_id", F.lit(0).alias("place"), F.lit(",".join(FEED_COLUMNS[feed])).alias("line"))
+        rows = df.select("batch_id", F.lit(1).alias("place"), F.concat_ws(",", *(_csv_field(c) for c in staging_columns(feed))).alias("line"))
+        own = header.unionAll(rows).withColumn("file", F.lit(f"{FEED_TABLES[feed]}.csv"))
+        lines = own if lines is None else lines.unionAll(own)
+    (lines.repartition("batch_id", "file").sortWithinPartitions("batch_id", "file", "place")
+     .select("batch_id", "file", "line").write.partitionBy("batch_id", "file").text(f"{folder}/_parts"))
+
+    # Spark names files itself: give each the name that a delivery's file has.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def name(status) -> None:
+        part = status.getPath()
+        target = path(f"{folder}/{part.getParent().getParent().getName()}", part.getParent().getName().removeprefix("file="))
+        fs.mkdirs(target.getParent())
+        if not fs.rename(part, target):
+            raise OSError(f"{target.toString()} could not be written")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(name, fs.globStatus(path(f"{folder}/_parts/batch_id=*/file=*/part-*"))))
+    fs.delete(path(f"{folder}/_parts"), True)
+    return deliveries
+
+
+def read_delivery_files(spark: SparkSession, folder: str, deliveries: DataFrame) -> Feeds:
+    """The feeds out of files laid out as by :func:`write_delivery_files`, with loaded_at from ``deliveries``.
+
+    One scan for each feed covers all deliveries: a file's folder names its delivery. A file is read by one task, as line
+    breaks within fields do not let it be split.
+    """
+    out = {}
+    for feed in FEEDS:
+        schema = feed_csv_schema(feed).add("batch_id", "long")
+        raw = (spark.read.schema(schema).option("basePath", folder)
+               .csv(f"{folder}/batch_id=*/{FEED_TABLES[feed]}.csv", header=True, escape='"', multiLine=True, lineSep="\n", mode="FAILFAST"))
+        out[feed] = _to_staging(feed, raw.join(deliveries, "batch_id"))
+    return Feeds(**out)
+
+
 def raw_line(feed: str) -> Column:
     """A staging row's business fields joined by commas, in feed column order (NULL as '')."""
     return F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in staging_columns(feed)])

@@ -88,6 +88,23 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def moved_into_place(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder to ``target``; of several callers racing for it exactly one succeeds.
+
+    A rename onto a folder that exists puts the source inside it, on local disks as on HDFS. So
+    whoever finds its own folder there has come second: that folder is removed, and the result is False.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    src, dst = path(source), path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moved = not fs.exists(dst) and fs.rename(src, dst)
+    late = path(dst, src.getName())
+    if moved and not fs.exists(late):
+        return True
+    fs.delete(late if moved else src, True)
+    return False
+
+
 class WarehouseStore:
     """A warehouse root directory on any Hadoop-compatible file system."""
 
@@ -123,16 +140,12 @@ class WarehouseStore:
     def commit(self, version: int, live: dict[str, list[str]]) -> None:
         """Publish a version: write its manifest to a hidden folder, then rename it into place.
 
-        The rename fails when the version already exists, so of two loads racing
-        for one version exactly one commits; the other gets ConcurrentCommit.
+        Of two loads racing for one version exactly one commits; the other gets ConcurrentCommit.
         """
         rows = [(t, p) for t, paths in sorted(live.items()) for p in paths]
         staged = f"{self.root}/_commits/_pending-{uuid.uuid4().hex}"
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(staged)
-        src, fs = self._fs(staged)
-        dst, _ = self._fs(f"{self.root}/_commits/version={version:08d}")
-        if fs.exists(dst) or not fs.rename(src, dst):
-            fs.delete(src, True)
+        if not moved_into_place(self.spark, staged, f"{self.root}/_commits/version={version:08d}"):
             raise ConcurrentCommit(f"version {version} of {self.root} was committed by another load")
 
     @staticmethod
@@ -181,6 +194,14 @@ class WarehouseStore:
                  for base, own in by_base.items()]
         return reduce(DataFrame.unionByName, parts)
 
+    def months(self, path: str) -> list[tuple[int, str]]:
+        """The months that a committed folder of fact_sales, or of one of its months, holds, each with its own folder."""
+        if "/sale_month=" in path:
+            return [(int(path.rsplit("=", 1)[1]), path)]
+        folder, fs = self._fs(path)
+        names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
+        return [(int(n.removeprefix("sale_month=")), f"{path}/{n}") for n in names if n.startswith("sale_month=")]
+
     def append_table(self, df: DataFrame, table: str) -> int:
         """Append rows to a fact table or the load log as one committed version; returns that version.
 

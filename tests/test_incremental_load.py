@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from shopstar.plans.load import load_csv_delivery, load_deliveries, load_log, write_uncommitted
 from shopstar.schemas import AB_COLUMNS, CHURN_COLUMNS, SALES_COLUMNS
 from shopstar.sources.feeds import read_feeds
-from shopstar.sources.store import WarehouseStore
+from shopstar.sources.store import WarehouseStore, moved_into_place
 
 from tests.builders import AB, CHURN, SALE, at, feeds
 
@@ -135,6 +137,23 @@ def test_a_version_commits_once(spark, scratch_dir):
     assert store.latest() == (version, live)
 
 
+def test_one_of_several_racing_commits_wins(spark, scratch_dir):
+    """All writers have found the version free before any renames its folder."""
+    staged = [f"{scratch_dir}/staged-{i}" for i in range(6)]
+    for i, folder in enumerate(staged):
+        spark.createDataFrame([(i,)], "writer int").coalesce(1).write.parquet(folder)
+    ready = threading.Barrier(len(staged))
+
+    def commit(folder: str) -> bool:
+        ready.wait()
+        return moved_into_place(spark, folder, f"{scratch_dir}/version=1")
+
+    with ThreadPoolExecutor(len(staged)) as pool:
+        won = list(pool.map(commit, staged))
+    assert sum(won) == 1
+    assert [r.writer for r in spark.read.parquet(f"{scratch_dir}/version=1").collect()] == [won.index(True)]
+
+
 def test_ids_stay_unique_when_a_load_follows_appended_rows(spark, scratch_dir):
     from tests.builders import at, feeds
 

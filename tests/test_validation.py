@@ -37,7 +37,7 @@ def test_each_rule_is_counted_per_delivery_feed_and_rule(spark):
         (1, "sales", "missing"): 1,
         (1, "churn", "bad_value"): 1, (1, "churn", "no_first_seen"): 1, (1, "churn", "duplicate_key"): 2,
         (1, "churn", "out_of_range"): 1,
-        (1, "ab_test", "bad_value"): 2,
+        (1, "ab_test", "bad_value"): 1, (1, "ab_test", "missing"): 1,
     }
 
 
