@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopstar.llm.tables import new_folder, read_table, saved
 from shopstar.llm.tokens import default_vocabulary, tokenizer
 from shopstar.llm.words import slices
+from shopstar.sources.store import moved_into_place
 
 KEYS = ["source", "lang", "tokenizer"]
 
@@ -49,16 +50,17 @@ class TokenTotals:
         A revised count is deleted with its old value and inserted with its new one in the same batch. A null count is 0.
         The batch appears whole or not at all: it is written aside and then renamed.
         """
-        target = self._path(f"{self.folder}/batch_id={batch_id}")
+        name = f"{self.folder}/batch_id={batch_id}"
+        target = self._path(name)
         fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(target):
             return False
         changes = [df.select(*KEYS, F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n"), F.lit(sign).alias("sign")) for df, sign in ((inserted, 1), (deleted, -1)) if df is not None]
         signed = changes[0] if len(changes) == 1 else changes[0].union(changes[1])
-        aside = new_folder(self.spark, "batch")
+        aside = new_folder(self.spark, "_batch")
         signed.groupBy(*KEYS).agg(F.sum(F.col("sign").cast("long")).alias("documents"), F.sum(F.col("sign") * F.col("n")).alias("tokens")).write.parquet(aside)
         fs.mkdirs(target.getParent())
-        return fs.rename(self._path(aside), target)
+        return moved_into_place(self.spark, aside, name)
 
     def totals(self) -> DataFrame:
         """Rows (source, lang, tokenizer, documents, tokens); groups whose documents are all gone are left out."""
