@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -28,7 +29,12 @@ class Tokenizer:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in f)}
         self.end = max(ranks.values()) + 1
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self._ranks = ranks
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """The same vocabulary for single pieces; hardly any text needs it."""
+        return tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, text: str | None) -> np.ndarray:
         text, ids, at = text or "", [], 0

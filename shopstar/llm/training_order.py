@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.tables import new_folder, read_table, running_total, saved, small
+from shopstar.llm.tables import new_folder, read_table, running_total, saved, settled, shuffles_removed, small
 from shopstar.llm.tokens import default_vocabulary, tokenizer
 from shopstar.llm.words import mix, slices
 
@@ -96,8 +96,9 @@ def _records(length: int, end: int):
 
 def _encoded_at(docs: DataFrame, vocabulary: str) -> tuple[DataFrame, DataFrame, int]:
     """The saved token ids of all texts, the position of each document in the stream, and the number of tokens."""
-    encoded = saved(docs.select("doc_id", "text").mapInArrow(_encoded(vocabulary), "doc_id long, n_tokens long, ids binary"), "token-ids", compression="zstd")
-    lengths = saved(encoded.groupBy("doc_id").agg(F.first("n_tokens").alias("each"), F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("copies"))
+    ids = docs.select("doc_id", "text").mapInArrow(_encoded(vocabulary), "doc_id long, n_tokens long, ids binary")
+    encoded = saved(ids.withColumn("row", F.monotonically_increasing_id()), "token-ids", compression="zstd")
+    lengths = saved(encoded.groupBy("doc_id").agg(F.min("row").alias("row"), F.first("n_tokens").alias("each"), F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("copies"))
                     .withColumn("turn", F.xxhash64("doc_id")), "lengths")
     starts = saved(running_total(lengths, [], "turn", "doc_id", "n_tokens", "position"), "starts")
     return encoded, starts, lengths.agg(F.sum("n_tokens")).first()[0] or 0
@@ -109,8 +110,8 @@ def _every_copy() -> Column:
 
 
 def _in_order(encoded: DataFrame, starts: DataFrame, n: int, vocabulary: str, length: int, shard_records: int, key: int) -> DataFrame:
-    once = encoded.dropDuplicates(["doc_id"]) if starts.where("copies > 1").limit(1).count() else encoded
-    placed = once.select("doc_id", "ids").join(small(starts.select("doc_id", "each", "copies", "position"), 40), "doc_id").select("doc_id", "ids", _every_copy())
+    # One row stands for all copies of a document.
+    placed = encoded.select("row", "doc_id", "ids").join(small(starts.select("row", "each", "copies", "position"), 40), "row").select("doc_id", "ids", _every_copy())
     parts = placed.mapInArrow(_cut(length, n, key, shard_records), "shard int, slot long, offset int, doc_id long, ids binary")
     return (parts.repartitionById(max(1, -(-n // shard_records)), F.col("shard")).sortWithinPartitions("slot", "offset")
             .mapInArrow(_records(length, tokenizer(vocabulary).end), "shard int, slot long, doc_ids array<long>, n_tokens int, ids binary"))
@@ -136,7 +137,8 @@ def write_shards(records: DataFrame, folder: str) -> None:
     Shard k is the file whose name begins with part-k; a record is its ids and two line feeds, so the record of a slot
     begins at (slot - k * shard_records) * (2 * length + 2).
     """
-    records.select(F.col("ids").cast("string")).write.option("lineSep", RECORD_END).text(folder)
+    with shuffles_removed(records.sparkSession):
+        records.select(F.col("ids").cast("string")).write.option("lineSep", RECORD_END).text(folder)
 
 
 def read_shards(spark: SparkSession, folder: str, length: int = 2048, shard_records: int = 8192, first_slot: int = 0, packed: bool = False) -> DataFrame:
@@ -151,12 +153,18 @@ def read_shards(spark: SparkSession, folder: str, length: int = 2048, shard_reco
                 slot = shard * shard_records + np.arange(len(records))
                 for at in range(max(0, first_slot - shard * shard_records), len(records), 1024):
                     ids = records[at:at + 1024]
-                    lists = pa.array([r.tobytes() for r in ids], pa.binary()) if packed else pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * length, ids.ravel().astype(np.int32))
+                    lists = pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * length, ids.ravel().astype(np.int32))
                     yield pa.RecordBatch.from_arrays([pa.array(slot[at:at + 1024]), lists], ["slot", "ids"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     shard = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("long")
-    return files.where(shard >= first_slot // shard_records).select(shard.alias("shard"), "content").mapInArrow(decode, f"slot long, ids {'binary' if packed else 'array<int>'}")
+    wanted = files.where(shard >= first_slot // shard_records).select(shard.alias("shard"), "content")
+    if not packed:
+        return wanted.mapInArrow(decode, "slot long, ids array<int>")
+    stride = 2 * length + 2
+    record = F.explode(F.sequence(F.lit(0), (F.octet_length("content") / stride).cast("int") - 1)).alias("record")
+    return (wanted.where(F.octet_length("content") > 0).select("shard", "content", record)
+            .select((F.col("shard") * shard_records + F.col("record")).alias("slot"), F.substring("content", F.col("record") * stride + 1, F.lit(2 * length)).alias("ids")).where(F.col("slot") >= first_slot))
 
 
 def _slotted(n: int, key: int):
@@ -173,9 +181,15 @@ def stored_training_order(docs: DataFrame, folder: str, vocabulary: str | None =
     The shards hold token ids only; doc_ids and n_tokens follow from the positions of the documents.
     """
     vocabulary = vocabulary or default_vocabulary()
-    encoded, starts, tokens = _encoded_at(docs, vocabulary)
+
+    def written() -> DataFrame:
+        encoded, starts, tokens = _encoded_at(docs, vocabulary)
+        write_shards(_in_order(encoded, starts, -(-tokens // length), vocabulary, length, shard_records, key), folder)
+        return starts
+
+    starts = settled(docs.sparkSession, written, "starts")
+    tokens = starts.agg(F.sum("n_tokens")).first()[0] or 0
     n = -(-tokens // length)
-    write_shards(_in_order(encoded, starts, n, vocabulary, length, shard_records, key), folder)
     covered = F.explode(F.sequence(F.floor(F.col("position") / length), F.floor((F.col("position") + F.col("each") - 1) / length))).alias("sequence")
     held = starts.select("doc_id", "each", _every_copy()).select(covered, "position", "doc_id").mapInArrow(_slotted(n, key), "slot long, sequence long, position long, doc_id long")
     contents = saved(held.groupBy("slot").agg(F.sort_array(F.collect_list(F.struct("position", "doc_id"))).getField("doc_id").alias("doc_ids"),
