@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,8 @@ def _encoded(vocabulary: str):
 
 def _cut(length: int, n: int, key: int, shard_records: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids are packed on their way to their records: they are most of what is shuffled.
+        pack = zstandard.ZstdCompressor(level=3, write_checksum=False).compress
         for batch in batches:
             sequence, offset, doc, parts = [], [], [], []
             for doc_id, ids, position in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), batch.column("position").to_pylist(), strict=True):
@@ -64,7 +67,7 @@ def _cut(length: int, n: int, key: int, shard_records: int):
                     sequence.append(s)
                     offset.append(o)
                     doc.append(doc_id)
-                    parts.append(ids[at:to])
+                    parts.append(pack(ids[at:to]))
                     at = to
             slot = slots(np.array(sequence, np.int64), n, key)
             yield pa.RecordBatch.from_arrays([pa.array((slot // shard_records).astype(np.int32)), pa.array(slot), pa.array(offset, pa.int32()), pa.array(doc, pa.int64()), pa.array(parts, pa.binary())], ["shard", "slot", "offset", "doc_id", "ids"])
@@ -79,6 +82,7 @@ def _records(length: int, end: int):
 
         kind = pa.schema([("shard", pa.int32()), ("slot", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.int32()), ("ids", pa.binary())])
         now, docs, parts = None, [], []
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             done = []
             for shard, slot, doc_id, ids in zip(*(batch.column(c).to_pylist() for c in ("shard", "slot", "doc_id", "ids")), strict=True):
@@ -87,7 +91,7 @@ def _records(length: int, end: int):
                     docs, parts = [], []
                 now = shard, slot
                 docs.append(doc_id)
-                parts.append(ids)
+                parts.append(unpack(ids))
             yield pa.RecordBatch.from_pylist(done, kind)
         if parts:
             yield pa.RecordBatch.from_pylist([record(*now, docs, parts)], kind)
