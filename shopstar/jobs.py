@@ -21,6 +21,7 @@ from shopstar.plans import baskets as B
 from shopstar.plans import corrections as C
 from shopstar.plans import dashboards as D
 from shopstar.plans import history as H
+from shopstar.plans import insights as I
 from shopstar.plans import load as L
 from shopstar.plans import measures as M
 from shopstar.plans import profiling as PR
@@ -290,6 +291,9 @@ ab_confidence_intervals = _over_star(D.ab_confidence_intervals, "ab_confidence_i
 ab_lift_with_intervals = _over_star(D.ab_lift_with_intervals, "ab_lift_with_intervals")
 experiment_revenue_per_user = _over_star(D.experiment_revenue_per_user, "experiment_revenue_per_user")
 
+churn_risk_segments = _over_star(I.churn_risk_segments, "churn_risk_segments")
+experiment_effect_on_churn = _over_star(I.experiment_effect_on_churn, "experiment_effect_on_churn")
+ab_lift_resampled = _over_star(I.ab_lift_resampled, "ab_lift_resampled")
 products_bought_together = _over_star(B.products_bought_together, "products_bought_together")
 rfm_segments = _over_star(AN.rfm_segments, "rfm_segments")
 customer_segments_kmeans = _over_star(AN.customer_segments_kmeans, "customer_segments_kmeans")

@@ -7,6 +7,7 @@ from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from shopstar.plans import baskets
 from shopstar.plans.corrections import repair_rejected_deliveries, repaired_feeds, resent_deliveries, withdraw_resent_deliveries
 from shopstar.plans.dashboards import churn_kpi_cards, churn_overview_page
 from shopstar.plans.history import customer_history
+from shopstar.plans.insights import ab_lift_resampled
 from shopstar.plans.load import load_deliveries, load_log
 from shopstar.schemas import staging_columns
 from shopstar.sources.feeds import read_delivery_files, read_feeds, write_delivery_files
@@ -128,3 +130,19 @@ def test_overview_cards_are_the_kpi_cards(spark, sf001, filters):
     assert (cards.customers or 0, cards.churned or 0, cards.churn_rate, cards.churned_revenue) == (one.total_customers, one.churned, one.churn_rate, one.churned_revenue)
     for visual in ("region", "membership"):
         assert sum(r.customers or 0 for r in page if r.visual == visual) == (cards.customers or 0)
+
+
+def test_resampled_interval_matches_drawing_users(spark, scratch_dir):
+    rng = np.random.default_rng(3)
+    # Users enrol one to four times, so that conversions cluster.
+    users = {(g, f"{g[0]}{i}"): rng.random(rng.integers(1, 5)) < p for g, p in (("control", 0.2), ("treatment", 0.4)) for i in range(150)}
+    one = {"batch_id": 1, "loaded_at": at(0)}
+    ab = [{**one, "user_id": u, "group": g, "converted": str(int(c))} for (g, u), rows in users.items() for c in rows]
+    wh = load_deliveries(spark, feeds(spark, sales=[{**one, "customer_id": u} for _, u in users], churn=[], ab=[*ab, {**one, "experiment_name": "one group", "user_id": "c0"}]), scratch_dir)
+    (found,) = ab_lift_resampled(wh).collect()
+    value = {g: np.array([rows.sum() for (h, _), rows in users.items() if h == g]) for g in ("control", "treatment")}
+    drawn = [value["treatment"][rng.integers(150, size=150)].mean() - value["control"][rng.integers(150, size=150)].mean() for _ in range(20_000)]
+    low, high = np.quantile(drawn, [0.025, 0.975])
+    assert (found.control_users, found.treatment_users) == (150, 150) and found.lift == pytest.approx(value["treatment"].mean() - value["control"].mean())
+    assert abs(found.lift_low - low) < (high - low) / 20 and abs(found.lift_high - high) < (high - low) / 20
+    assert ab_lift_resampled(wh).collect() == [found]
