@@ -24,9 +24,11 @@ from shopstar.plans import history as H
 from shopstar.plans import insights as I
 from shopstar.plans import load as L
 from shopstar.plans import measures as M
+from shopstar.plans import periods as P
 from shopstar.plans import profiling as PR
 from shopstar.plans import quality as Q
 from shopstar.plans import reports as R
+from shopstar.plans import retention as RT
 from shopstar.operators.conform import conform_sales
 from shopstar.schemas import FEED_TABLES, STAR_TABLES
 from shopstar.session import checkpoint_root
@@ -226,6 +228,23 @@ def withdraw_resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.withdraw_resent_deliveries(feeds(spark, data_dir), warehouse(spark, data_dir), scratch_dir(spark, "resent"))
 
 
+def forget_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forget customers without a trace since 2025 in a copy of the warehouse, and report what moved to the shared customer."""
+    return RT.forget_inactive_customers(feeds(spark, data_dir), warehouse(spark, data_dir), scratch_dir(spark, "forget"))
+
+
+def close_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by the month in which they are booked, out of books kept beside the warehouse."""
+    wh = warehouse(spark, data_dir)
+    return P.close_months(spark, wh, f"{warehouse_root(spark, data_dir)}/reports/booked_months")
+
+
+def active_customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many customers bought in the 7, 30, 90 and 365 days up to each day, out of daily summaries kept beside the warehouse."""
+    wh = warehouse(spark, data_dir)
+    return P.active_customers_any_period(P.daily_customers(spark, wh, f"{warehouse_root(spark, data_dir)}/reports/daily_customers"), wh.dim_date)
+
+
 # ---------------------------------------------------------------------------
 # Reports, checks, dashboards, analytics
 # ---------------------------------------------------------------------------

@@ -137,6 +137,10 @@ class WarehouseStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return fs.exists(p)
+
     def commit(self, version: int, live: dict[str, list[str]]) -> None:
         """Publish a version: write its manifest to a hidden folder, then rename it into place.
 
