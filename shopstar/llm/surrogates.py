@@ -2,11 +2,12 @@
 
 The same entity gets the same surrogate in all documents and formats, different entities get different ones, and no
 surrogate is an entity of the corpus. Replacements keep length, separators, letter case and script; given names keep
-their gender; card numbers keep the validity of their check digit.
+their gender; card numbers and IBANs keep the validity of their check digits.
 """
 
 from __future__ import annotations
 
+import hmac
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,13 +78,19 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), lambda c, i: F.when(i % 2 == 1, doubled(c.cast("int"))).otherwise(c.cast("int"))), F.lit(0), lambda a, d: a + d) % 10
 
 
+def _iban_rest(account: Column, country_and_check: Column) -> Column:
+    """The remainder modulo 97 of an IBAN, which is 1 for a valid one; letters count as 10 to 35."""
+    value = lambda c: F.when(c.rlike(r"^\d$"), c.cast("int")).otherwise(F.ascii(c) - 55)
+    return F.aggregate(F.split(F.concat(account, country_and_check), ""), F.lit(0), lambda a, c: (a * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+
+
 def _given(identity: Column, key: str) -> Column:
-    """Names of one gender and script turn by a keyed number of places into the surrogates of that group."""
+    """Names of one gender and script take the surrogates of that group in an order that only the key tells."""
     cases = []
     for group, names in GIVEN_NAMES.items():
-        new = SURROGATE_NAMES[group]
+        new = sorted(SURROGATE_NAMES[group], key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         place = F.array_position(F.split(F.lit(" ".join(names)), " "), identity)
-        cases.append(F.when(place > 0, F.element_at(F.split(F.lit(" ".join(new)), " "), (F.pmod(place + F.xxhash64(F.lit(key), F.lit(" ".join(group))), F.lit(len(new))) + 1).cast("int"))))
+        cases.append(F.when(place > 0, F.get(F.split(F.lit(" ".join(new)), " "), (place - 1).cast("int"))))
     return F.coalesce(*cases)
 
 
@@ -92,19 +99,22 @@ def _surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Column
     plain = _scrambled(identity, seed)
     card = F.concat(F.substring(identity, 1, 1), plain.substr(F.lit(2), F.length(identity) - 2))
     last = F.pmod(_luhn(identity) - _luhn(F.concat(card, F.lit("0"))), F.lit(10))
+    country, account = F.substring(identity, 1, 2), plain.substr(F.lit(5), F.length(identity))
+    check = F.pmod(_iban_rest(identity.substr(F.lit(5), F.length(identity)), F.substring(identity, 1, 4)) - _iban_rest(account, F.concat(country, F.lit("00"))), F.lit(97))
+    iban = F.concat(country, F.lpad(F.when(check < 2, check + 97).otherwise(check).cast("string"), 2, "0"), account)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1), ".")
     return (F.when(kind == "given_name", _given(identity, key)).when(kind == "ip", octets)
             .when(kind == "email", F.concat(_scrambled(F.substring_index(identity, "@", 1), seed), F.lit("@example."), F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), (F.pmod(F.xxhash64(seed), F.lit(3)) + 1).cast("int"))))
             .when(kind == "card", F.concat(card, last.cast("string")))
-            .when(kind.isin("access_key", "iban"), F.concat(identity.substr(F.lit(1), F.when(kind == "iban", 2).otherwise(4)), plain.substr(F.when(kind == "iban", 3).otherwise(5), F.length(identity))))
+            .when(kind == "iban", iban).when(kind == "access_key", F.concat(F.substring(identity, 1, 4), plain.substr(F.lit(5), F.length(identity))))
             .otherwise(plain))
 
 
 def _laid_out(kind: Column, mention: Column, identity: Column, surrogate: Column) -> Column:
-    """The surrogate in the mention's own format: its separators between the new digits, a secret behind its label."""
-    digits = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
-                         lambda a, c: F.when(c.rlike(r"^\d$"), F.struct(F.concat(a.out, surrogate.substr(a.next, F.lit(1))).alias("out"), (a.next + 1).alias("next"))).otherwise(F.struct(F.concat(a.out, c).alias("out"), a.next.alias("next"))), lambda a: a.out)
-    return F.when(kind.isin(*DIGITS_ONLY), digits).when(kind == "secret", F.concat(mention.substr(F.lit(1), F.length(mention) - F.length(identity)), surrogate)).otherwise(surrogate)
+    """The surrogate in the mention's own format: its separators between the new characters, a secret behind its label."""
+    spaced = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
+                         lambda a, c: F.when(c.rlike(r"^[A-Z\d]$"), F.struct(F.concat(a.out, surrogate.substr(a.next, F.lit(1))).alias("out"), (a.next + 1).alias("next"))).otherwise(F.struct(F.concat(a.out, c).alias("out"), a.next.alias("next"))), lambda a: a.out)
+    return F.when(kind.isin(*DIGITS_ONLY, "iban"), spaced).when(kind == "secret", F.concat(mention.substr(F.lit(1), F.length(mention) - F.length(identity)), surrogate)).otherwise(surrogate)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -134,21 +144,24 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """The documents with every detected entity in `text` replaced, and the number of replacements as `n_replaced`.
 
     Kinds are those of KINDS. `key` must be kept secret: it decides the surrogates, and the same key gives the same ones for the
-    same documents. Null texts stay null, texts without entities stay as they are, and all other columns are kept. An empty
-    table gives no rows.
+    same documents. Null texts stay null, texts without entities stay as they are, and all other columns are kept but for an
+    earlier `n_replaced`. An empty table gives no rows.
     """
     listed = saved(docs.select("doc_id", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("mentions")).where(F.size("mentions") > 0).select("doc_id", F.explode(F.array_distinct("mentions")).alias("mention")), "mentions")
     found = saved(listed.select("mention").distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("identity", _identity(F.col("kind"), F.col("mention"))), "entities")
     surrogates = distinct_surrogates(found.select("kind", "identity").distinct(), key)
     new = saved(found.join(surrogates, ["kind", "identity"]).select("mention", _laid_out(F.col("kind"), F.col("mention"), F.col("identity"), F.col("surrogate")).alias("new")), "replacements")
-    per_doc = saved(listed.join(small(new, 150), "mention").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("mention", "new"))).alias("_new")), "by-document")
+    per_doc = saved(listed.join(small(new, 150), "mention").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("mention", "new"))).alias("surrogates")), "by-document")
 
     # What lies between the mentions, and the mentions' surrogates, by turns.
-    mentions = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), lambda m: F.col("_new")[m])
-    rebuilt = F.array_join(F.transform(F.arrays_zip(F.split("text", ANY, -1).alias("a"), mentions.alias("b")), lambda x: F.concat(x.a, F.coalesce(x.b, F.lit("")))), "")
-    changed = F.when(F.col("_new").isNotNull(), F.struct(rebuilt.alias("text"), F.size(mentions).alias("n"))).otherwise(F.struct("text", F.lit(0).alias("n")))
-    return (docs.join(small(per_doc, 400), "doc_id", "left").withColumn("_changed", changed)
-            .withColumn("text", F.col("_changed.text")).withColumn("n_replaced", F.col("_changed.n")).drop("_new", "_changed"))
+    text, new = F.col("doc.text"), F.col("surrogates")
+    mentions = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: new[m])
+    rebuilt = F.array_join(F.transform(F.arrays_zip(F.split(text, ANY, -1).alias("a"), mentions.alias("b")), lambda x: F.concat(x.a, F.coalesce(x.b, F.lit("")))), "")
+    changed = F.when(new.isNotNull(), F.struct(rebuilt.alias("text"), F.size(mentions).alias("n"))).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n")))
+    # The document's own columns stay in a struct of their own, so that none can clash with those added here.
+    joined = docs.select(F.struct("*").alias("doc")).join(small(per_doc, 400), F.col("doc.doc_id") == F.col("doc_id"), "left").select("doc", changed.alias("changed"))
+    own = [(F.col("changed.text") if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns if c != "n_replaced"]
+    return joined.select(*own, F.col("changed.n").alias("n_replaced"))
 
 
 def documents_without_private_data(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:

@@ -233,6 +233,30 @@ def test_whole_names_are_replaced(spark):
     assert all(len(SURROGATE_NAMES[group]) >= len(names) and not {*SURROGATE_NAMES[group]} & {*names} for group, names in GIVEN_NAMES.items())
 
 
+def test_account_numbers_stay_valid_and_other_columns_stay(spark):
+    # Example numbers; the last one's check digits are wrong.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000", "DE88370400440532013000"]
+    rest = lambda t: int("".join(str(int(c, 36)) for c in t[4:] + t[:4])) % 97
+    given = spark.createDataFrame([(i, f"to {t}, please", "x", "y", 9) for i, t in enumerate(numbers)], "doc_id long, text string, surrogates string, changed string, n_replaced int")
+    rows = pseudonymised(given, "k").orderBy("doc_id").collect()
+    new = [r.text[3:-8] for r in rows]
+    assert all((r.surrogates, r.changed, r.n_replaced) == ("x", "y", 1) for r in rows)
+    assert all(re.sub(r"\w", "x", a) == re.sub(r"\w", "x", b) and a[:2] == b[:2] and a != b for a, b in zip(new, numbers))
+    assert new[0].replace(" ", "") == new[1] and [rest(t.replace(" ", "")) for t in new] == [1, 1, 1, rest(numbers[3])]
+
+
+def test_one_known_name_does_not_tell_the_others(spark):
+    group, names = next(iter(GIVEN_NAMES.items()))
+    given = spark.createDataFrame([(i, f"{n} Smith") for i, n in enumerate(names[:60])], "doc_id long, text string")
+    places = []
+    for key in ("a", "b"):
+        new = [r.text.split()[0] for r in pseudonymised(given, key).orderBy("doc_id").collect()]
+        assert len({*new}) == len(new)
+        places.append([SURROGATE_NAMES[group].index(n) for n in new])
+    steps = {(b - a) % len(SURROGATE_NAMES[group]) for a, b in zip(*places)}
+    assert len(steps) > 30
+
+
 def test_many_entities_stay_distinct(spark):
     given = spark.range(3000).selectExpr("id as doc_id", "concat('10.0.', id div 250, '.', id % 250) as text")
     new = pseudonymised(given, "k")
