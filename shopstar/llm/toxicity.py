@@ -1,8 +1,9 @@
 """Toxicity scores from weak supervision.
 
-Words and word beginnings that mark toxic labels in a training sample become voters. A generative label model estimates
-how reliable each voter is and how far voters repeat one another, and gives every sample document a probability. A linear classifier learns from those probabilities, so that it also picks up terms that only appear next to
-known ones, and scores every document.
+Words (a lexicon) and word beginnings (patterns) that mark toxic labels in a training sample become voters. A generative
+label model estimates from their votes alone how reliable each voter is and how far voters repeat one another, and gives
+every sample document a probability. A linear classifier learns from those probabilities, so that it also picks up terms
+that only appear next to known ones, and scores every document.
 """
 
 from __future__ import annotations
@@ -110,24 +111,64 @@ def _matrix(patterns: list[bytes], n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(b"".join(patterns), np.uint8).reshape(len(patterns), -1), axis=1, count=n).astype(float)
 
 
-def label_model(votes: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The probability of each vote pattern (a row of zeros and ones) to come from a toxic document.
-
-    Each class has a rate at which any voter fires, and rates at which each fires where one does; both come from how many
-    clean and toxic sample documents show each pattern. Voters that fire together beyond what the classes explain share
-    their weight: each counts as one over the sum of its correlations with the others and itself.
+@dataclass
+class LabelModel:
+    toxic: np.ndarray
+    """The probability of each vote pattern to come from a toxic document."""
+    voter: np.ndarray
+    """The merged voter that each given one belongs to."""
+    caught: np.ndarray
+    """The share of toxic documents that each merged voter fires on."""
+    false: np.ndarray
+    """The same for clean documents."""
+
+
+def alike(votes: np.ndarray, counts: np.ndarray, least: float = 0.8) -> np.ndarray:
+    """Groups of voters that nearly always agree, such as the beginnings of one word: chains of correlations of `least` or more."""
+    off = (votes - counts @ votes / counts.sum()) * np.sqrt(counts)[:, None]
+    spread = np.linalg.norm(off, axis=0) + 1e-12
+    near = off.T @ off / np.outer(spread, spread) >= least
+    np.fill_diagonal(near, True)
+    group = np.arange(len(near))
+    while True:
+        lower = np.where(near, group, len(near)).min(axis=1)
+        if (lower == group).all():
+            return np.unique(group, return_inverse=True)[1]
+        group = lower
+
+
+def label_model(votes: np.ndarray, counts: np.ndarray, balance: float, precision: float = 0.0, kinds: int = 4, steps: int = 200) -> LabelModel:
+    """Fit the voters' accuracies and correlations to their votes alone, by expectation maximisation.
+
+    `votes` holds distinct patterns of zeros and ones, `counts` how many documents show each. Voters that nearly always
+    agree count as one. The rest are correlated because toxic documents come in several `kinds` (languages, or few and
+    many insults), each with its own rates of firing; within a kind, and among clean documents, voters are independent.
+    `balance` is the share of toxic documents. Of a voter's documents, at least the share `precision` is known to be toxic.
     """
-    fired, apart, evidence = votes.any(axis=1), 0, []
-    for q in (clean, toxic):
-        within = q * fired
-        some, rate = (within.sum() + 0.5) / (q.sum() + 1), (within @ votes + 0.5) / (within.sum() + 1)
-        off = (votes - rate) * np.sqrt(within)[:, None]
-        apart = apart + off.T @ off
-        evidence.append((np.log((q.sum() + 1) * np.where(fired, some, 1 - some)), np.log(rate)))
-    spread = np.sqrt(np.diag(apart)) + 1e-9
-    share = 1 / np.maximum(1, np.clip(apart / np.outer(spread, spread), 0, 1).sum(axis=0))
-    (some0, rate0), (some1, rate1) = evidence
-    return 1 / (1 + np.exp(-np.clip(some1 - some0 + votes @ (share * (rate1 - rate0)), -30, 30)))
+    voter = alike(votes, counts)
+    votes = np.column_stack([votes[:, voter == v].max(axis=1) for v in range(voter.max() + 1)])
+    most_false = (1 - precision) * (counts @ votes) / counts.sum() / (1 - balance)
+    fired = votes.sum(axis=1)
+    toxic = np.where(fired > 0, 1 - 0.5 ** (fired + 1), 0.02)
+    # Column 0 is for clean documents. The kinds begin with random shares, always the same.
+    belongs = np.column_stack([1 - toxic, toxic[:, None] * np.random.default_rng(5).dirichlet(np.ones(kinds), len(toxic))])
+    for _ in range(steps):
+        weight = counts[:, None] * belongs
+        size = weight.sum(axis=0)
+        rate = weight.T @ votes
+        # Each kind is drawn to the mean of all by the weight of two documents.
+        rate[1:] += 2 * rate[1:].sum(axis=0) / max(size[1:].sum(), 1e-9)
+        rate = rate / (size + 2)[:, None]
+        rate[0] = np.minimum(rate[0], most_false)
+        rate = np.clip(rate, 1e-9, 1 - 1e-6)
+        share = np.append(1 - balance, balance * (size[1:] + 1) / (size[1:] + 1).sum())
+        score = np.log(share) + votes @ np.log(rate).T + (1 - votes) @ np.log(1 - rate).T
+        now = np.exp(score - score.max(axis=1, keepdims=True))
+        now /= now.sum(axis=1, keepdims=True)
+        moved, belongs = np.abs(now - belongs).max(), now
+        if moved < 1e-5:
+            break
+    return LabelModel(1 - belongs[:, 0], voter, share[1:] @ rate[1:] / balance, rate[0])
 
 
 def logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.05, steps: int = 30) -> np.ndarray:
@@ -167,8 +208,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 20_
     if not len(voters):
         return flat
     votes = saved(sample.select("doc_id", "text").mapInArrow(_patterns(voters), "doc_id long, pattern binary"), "votes")
-    seen = votes.join(F.broadcast(chosen), "doc_id").groupBy("pattern").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas()
-    seen["weight"] = label_model(_matrix(seen["pattern"].map(bytes).tolist(), len(voters)), (seen["n"] - seen["toxic"]).to_numpy(float), seen["toxic"].to_numpy(float))
+    seen = votes.groupBy("pattern").agg(F.count("*").alias("n")).orderBy("pattern").toPandas()
+    seen["weight"] = label_model(_matrix(seen["pattern"].map(bytes).tolist(), len(voters)), seen["n"].to_numpy(float), prior, LEAST_SHARE).toxic
     believed = docs.sparkSession.createDataFrame(seen[["pattern", "weight"]], "pattern binary, weight double")
     believed = saved(votes.join(F.broadcast(believed), "pattern").select("doc_id", "weight").dropDuplicates(["doc_id"]), "posteriors")
 

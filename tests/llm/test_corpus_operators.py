@@ -17,7 +17,7 @@ from shopstar.llm.shards import balanced_shards, sharded_documents
 from shopstar.llm.surrogates import pseudonymised
 from shopstar.llm.tables import new_folder
 from shopstar.llm.tokens import Tokenizer, default_vocabulary, tokenizer
-from shopstar.llm.toxicity import toxicity_scores, train_toxicity
+from shopstar.llm.toxicity import label_model, toxicity_scores, train_toxicity
 from shopstar.llm.training_order import corpus_training_order, read_shards, slots, stored_training_order, training_order, write_shards
 
 
@@ -191,6 +191,31 @@ def test_toxicity_on_documents_that_training_has_not_seen(spark, no_docs):
     assert toxicity_scores(docs, flat).where("score > 0.01").isEmpty() and toxicity_scores(no_docs, model).isEmpty()
 
 
+@pytest.mark.parametrize("balance", [0.1, 0.3])
+def test_label_model_recovers_accuracies_from_votes_alone(balance):
+    rng = np.random.default_rng(1)
+    toxic = rng.random(20_000) < balance
+    caught, false = rng.uniform(0.2, 0.8, 24), rng.uniform(0.005, 0.15, 24)
+    votes = rng.random((20_000, 24)) < np.where(toxic[:, None], caught, false)
+    votes = np.column_stack([votes, votes[:, :1], votes[:, :1], votes[:, :1]])  # one voter that repeats itself
+    patterns, of, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    fitted = label_model(patterns.astype(float), counts.astype(float), balance)
+    assert fitted.voter.tolist() == [*range(24), 0, 0, 0]
+    assert np.abs(fitted.caught - caught).max() < 0.03 and np.abs(fitted.false - false).max() < 0.01
+    assert ((fitted.toxic[of.ravel()] > 0.5) == toxic).mean() > 0.995
+
+
+def test_label_model_with_voters_for_different_languages():
+    # Half of the toxic documents fire the first four voters, half the others, some of them only one.
+    rng = np.random.default_rng(2)
+    toxic, second = rng.random(5000) < 0.1, rng.random(5000) < 0.5
+    own = np.where(second[:, None], np.arange(8) >= 4, np.arange(8) < 4)
+    votes = toxic[:, None] & own & (rng.random((5000, 8)) < 0.5)
+    patterns, of, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    believed = label_model(patterns.astype(float), counts.astype(float), 0.1, 0.95).toxic[of.ravel()]
+    assert (believed[votes.any(axis=1)] > 0.7).all() and (believed[~votes.any(axis=1)] < 0.1).all()
+
+
 def test_surrogates_keep_kind_format_and_identity(spark, docs, no_docs):
     # All personal data here is made up.
     texts = ["Write to jo.doe7@shop.example or call +1 (555) 010-4477.", "JO.DOE7@shop.example again; call +1 555 010 4477, card 4111 1111 1111 1111.", "Card 4111111111111111, host 192.0.2.17, password=abcdef0123456789",
