@@ -101,9 +101,13 @@ def dq_orphans(wh: Warehouse) -> DataFrame:
     return out
 
 
+def _nulls() -> list[tuple[str, str, Column]]:
+    return [(name, t, F.col(c).isNull()) for name, t, c in NULL_CHECKS]
+
+
 def dq_nulls(wh: Warehouse) -> DataFrame:
     """NULL counts in seven required or important columns (an empty string is not NULL)."""
-    return _per_table_counts(wh, [(name, t, F.col(c).isNull()) for name, t, c in NULL_CHECKS])
+    return _per_table_counts(wh, _nulls())
 
 
 def dq_business_rules(wh: Warehouse) -> DataFrame:
@@ -123,9 +127,8 @@ def dq_duplicates(wh: Warehouse) -> DataFrame:
 
 
 def dq_checks(wh: Warehouse) -> DataFrame:
-    """All 21 checks as (check_name, issues)."""
-    return dq_orphans(wh).unionByName(dq_nulls(wh)).unionByName(dq_business_rules(wh)) \
-        .unionByName(dq_duplicates(wh))
+    """All 21 checks as (check_name, issues); NULLs and business rules of a table share one scan."""
+    return dq_orphans(wh).unionByName(_per_table_counts(wh, _nulls() + _rules())).unionByName(dq_duplicates(wh))
 
 
 def with_status(checks: DataFrame) -> DataFrame:
