@@ -82,3 +82,15 @@ def test_load_steps_use_hash_or_sort_joins(spark, sf001, scratch_dir):
         text = plan_of(df)
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in text
+
+
+def test_checks_of_sales_are_small_enough_to_be_compiled(spark, sf001, capsys):
+    import re
+
+    from shopstar.operators.conform import typed
+    from shopstar.operators.validate import with_rules
+
+    typed("sales", with_rules("sales", jobs.feeds(spark, sf001).sales), keep=("violating",)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM leaves methods above 8000 bytes to its interpreter.
+    assert sizes and max(sizes) < 8000
