@@ -84,6 +84,37 @@ def test_load_steps_use_hash_or_sort_joins(spark, sf001, scratch_dir):
             assert bad not in text
 
 
+def test_deliveries_are_chosen_without_moving_their_rows(spark, sf001, scratch_dir):
+    import os
+
+    from shopstar.plans import load as L
+    from shopstar.sources.store import WarehouseStore
+
+    checked = L.check_feeds(spark, WarehouseStore(spark, os.path.join(scratch_dir, "wh")), jobs.feeds(spark, sf001), "run-plan")
+    status = spark.createDataFrame([(r["batch_id"], r["loaded_at"], r["seq"]) for r in L.plan_deliveries(checked, checked=True)],
+                                   "batch_id bigint, loaded_at timestamp_ntz, seq int")
+    for df in (L._typed_accepted(checked, status).sales, checked.only_batches(status).sales, checked.only_batches(status, "left_anti").sales):
+        assert "hashpartitioning" not in plan_of(df)
+
+
+def test_products_are_reduced_without_sorting_sales(spark):
+    from shopstar.plans import load as L
+
+    sale = "seq int, loaded_at timestamp_ntz, product_id string, order_date date, category string, product_name string"
+    rows = spark.sql("""SELECT * FROM VALUES
+        (2, TIMESTAMP_NTZ'2024-02-08 05:00:00', 'P1', DATE'2023-01-01', 'A', 'early, but in a later delivery'),
+        (1, TIMESTAMP_NTZ'2024-02-01 05:00:00', 'P1', DATE'2024-01-02', 'A', 'later day'),
+        (1, TIMESTAMP_NTZ'2024-02-01 05:00:00', 'P1', DATE'2024-01-01', 'C', 'first day, larger category'),
+        (1, TIMESTAMP_NTZ'2024-02-01 05:00:00', 'P1', DATE'2024-01-01', 'B', 'kept'),
+        (2, TIMESTAMP_NTZ'2024-02-08 05:00:00', 'P1', DATE'2024-02-01', 'B', 'kept')
+        AS t(seq, loaded_at, product_id, order_date, category, product_name)""").to(spark.createDataFrame([], sale).schema)
+    current = L.empty_warehouse(spark).stored("dim_product")
+    built = L.build_dim_product(current, rows)
+    assert [(r["category"], r["product_name"], r["created_at"].day) for r in built.collect()] == [("B", "kept", 1)]
+    # The reduction next to the source rows works by hashing.
+    assert built._jdf.queryExecution().executedPlan().toString().split("SortAggregate")[-1].count("HashAggregate") == 2
+
+
 def test_checks_of_sales_are_small_enough_to_be_compiled(spark, sf001, capsys):
     import re
 
