@@ -210,3 +210,19 @@ def test_csv_deliveries_load_one_after_another(spark, scratch_dir):
         assert wh.fact_sales.count() == n + 1 and wh.fact_churn.count() == 1
     assert sorted(r["batch_id"] for r in wh.load_log.collect()) == [1, 2]
     assert load_csv_delivery(spark, folder, root, batch_id=2).fact_sales.count() == 2
+
+
+def test_a_bounded_run_checks_only_the_deliveries_it_applies(spark, scratch_dir, monkeypatch):
+    from shopstar.plans import load as L
+
+    days = [{"batch_id": b, "loaded_at": at(10 - b)} for b in range(1, 5)]
+    fd = feeds(spark, sales=days, churn=days, ab=days)
+    checked, check = [], L.check_feeds
+    monkeypatch.setattr(L, "check_feeds", lambda spark, store, some, run: (
+        checked.append(sorted(r["batch_id"] for r in some.sales.select("batch_id").collect())), check(spark, store, some, run))[1])
+    root = os.path.join(scratch_dir, "wh")
+    load_deliveries(spark, fd, root, deliveries_per_commit=2, max_commits=1)
+    write_uncommitted(spark, fd, root)
+    wh = load_deliveries(spark, fd, root)
+    assert checked == [[3, 4], [2], [1, 2]]
+    assert wh.load_log.count() == 4
