@@ -89,7 +89,8 @@ def resent_deliveries(feeds: Feeds, deliveries: DataFrame) -> DataFrame:
     sides = pairs.select("batch_id", "original_batch_id", F.explode(F.create_map(F.col("batch_id"), F.lit(1), F.col("original_batch_id"), F.lit(-1))).alias("from", "sign"))
     differ = []
     for feed, df in feeds.items():
-        rows = df.withColumnRenamed("batch_id", "from").join(sides, "from").select("batch_id", "sign", *_texts(feed))
+        # Few deliveries are compared, so their list goes to the rows: no other delivery's rows are moved.
+        rows = df.withColumnRenamed("batch_id", "from").join(F.broadcast(sides), "from").select("batch_id", "sign", *_texts(feed))
         differ.append(rows.groupBy("batch_id", *staging_columns(feed)).agg(F.sum("sign").alias("surplus")).where("surplus != 0").select("batch_id"))
     return pairs.join(reduce(DataFrame.unionAll, differ).distinct(), "batch_id", "left_anti")
 

@@ -146,3 +146,12 @@ def test_resampled_interval_matches_drawing_users(spark, scratch_dir):
     assert (found.control_users, found.treatment_users) == (150, 150) and found.lift == pytest.approx(value["treatment"].mean() - value["control"].mean())
     assert abs(found.lift_low - low) < (high - low) / 20 and abs(found.lift_high - high) < (high - low) / 20
     assert ab_lift_resampled(wh).collect() == [found]
+
+
+def test_only_deliveries_that_may_be_resent_are_moved_to_compare_them(spark):
+    d1, d2, d3 = ({"batch_id": b, "loaded_at": at(b)} for b in (1, 2, 3))
+    fd = feeds(spark, sales=[d1, d2, {**d3, "quantity": "2"}], churn=[d1, d2, d3], ab=[d1, d2, d3])
+    stamps = fd.sales.select("batch_id", "loaded_at")
+    found = resent_deliveries(fd, stamps)
+    assert [tuple(r) for r in found.collect()] == [(2, 1)]
+    assert "hashpartitioning(from" not in found._jdf.queryExecution().executedPlan().toString()
