@@ -67,10 +67,16 @@ def feed_column_profile(feeds: Feeds) -> DataFrame:
 
 
 def repeated_feed_rows(feeds: Feeds) -> DataFrame:
-    """Per feed and delivery: distinct rows occurring more than once, and surplus rows."""
+    """Per feed and delivery: distinct rows occurring more than once, and surplus rows.
+
+    Rows are counted by their SHA-256 digest, as most differ: a task then holds 32 bytes for each of them, not its texts.
+    """
     parts = []
     for feed, df in feeds.items():
-        counts = df.groupBy("batch_id", *staging_columns(feed)).agg(F.count(F.lit(1)).alias("n"))
+        # Each text follows its length, so that rows with other fields never make the same whole.
+        fields = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in staging_columns(feed)]
+        digests = df.select("batch_id", F.unhex(F.sha2(F.concat(*fields), 256)).alias("digest"))
+        counts = digests.groupBy("batch_id", "digest").agg(F.count(F.lit(1)).alias("n"))
         g = counts.groupBy("batch_id").agg(
             F.count_if(F.col("n") > 1).alias("repeated_values"),
             (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("surplus_rows"))

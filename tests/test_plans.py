@@ -125,3 +125,15 @@ def test_checks_of_sales_are_small_enough_to_be_compiled(spark, sf001, capsys):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM leaves methods above 8000 bytes to its interpreter.
     assert sizes and max(sizes) < 8000
+
+
+def test_repeated_rows_are_counted_by_digest(spark):
+    from shopstar.plans.profiling import repeated_feed_rows
+    from tests.builders import at, feeds
+
+    d = {"batch_id": 1, "loaded_at": at(0)}
+    fd = feeds(spark, sales=[d, d, d, {**d, "channel": None}, {**d, "channel": ""}, {**d, "channel": "-"},
+                             {**d, "category": "Book", "product_name": "sAtlas"}], churn=[d], ab=[d])
+    found = repeated_feed_rows(fd)
+    assert [tuple(r) for r in found.collect()] == [("sales", 1, 1, 2)]
+    assert "hashpartitioning(batch_id" in plan_of(found) and "customer_id" not in plan_of(found).split("hashpartitioning(batch_id", 1)[1].split(")")[0]
