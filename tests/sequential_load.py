@@ -63,7 +63,7 @@ def rules_of(feed: str, row: dict, has_sale: bool, dup: bool) -> set[str]:
                           "quantity", "revenue", "gross_profit"],
                 "churn": ["customer_id", "region", "income_band", "membership_status", "total_spend",
                           "num_orders"],
-                "ab_test": ["user_id", "experiment_name"]}[feed]
+                "ab_test": ["user_id", "experiment_name", "group"]}[feed]
     if any(blank(row[c]) for c in required):
         broken.add("missing")
     dates = {"sales": ["order_date"], "churn": ["last_order_date", "churn_date"],
@@ -98,7 +98,7 @@ def rules_of(feed: str, row: dict, has_sale: bool, dup: bool) -> set[str]:
             broken.add("duplicate_key")
         if blank(row["last_order_date"]) and not has_sale:
             broken.add("no_first_seen")
-    if feed == "ab_test" and row["group"] not in ("control", "treatment"):
+    if feed == "ab_test" and not blank(row["group"]) and row["group"] not in ("control", "treatment"):
         broken.add("bad_value")
     return broken
 
