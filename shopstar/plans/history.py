@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.operators.conform import conform_churn, conform_sales
-from shopstar.plans.load import sales_by_customer_delivery
+from shopstar.plans.load import first_sales, sales_by_customer_delivery
 from shopstar.plans.profiling import accepted_deliveries, accepted_rows
 from shopstar.sources.feeds import Feeds
 from shopstar.sources.store import Warehouse
@@ -27,8 +27,8 @@ def customer_history(feeds: Feeds, wh: Warehouse) -> DataFrame:
     updates = churn.select("customer_id", "seq", "region", "income_band", "membership_status", F.col("churn_flag").alias("is_churned"))
     # Sales only add customers that no delivery has brought before; one row for each customer, however many sales it has.
     sales = conform_sales(rows.sales).join(accepted_deliveries(wh).select("batch_id", "seq"), "batch_id")
-    added = (sales_by_customer_delivery(sales).groupBy("customer_id").agg(F.min(F.struct("seq", "first_region")).alias("f"))
-             .select("customer_id", F.col("f.seq").alias("seq"), F.col("f.first_region").alias("region"), F.lit("Unknown").alias("income_band"),
+    added = (first_sales(sales_by_customer_delivery(sales))
+             .select("customer_id", F.col("fs.seq").alias("seq"), F.col("fs.first_region").alias("region"), F.lit("Unknown").alias("income_band"),
                      F.lit("Standard").alias("membership_status"), F.lit(False).alias("is_churned")))
     known = updates.groupBy("customer_id").agg(F.min("seq").alias("known"))
     added = added.join(known, "customer_id", "left").where("known is null or seq < known").drop("known")

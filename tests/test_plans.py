@@ -137,3 +137,26 @@ def test_repeated_rows_are_counted_by_digest(spark):
     found = repeated_feed_rows(fd)
     assert [tuple(r) for r in found.collect()] == [("sales", 1, 1, 2)]
     assert "hashpartitioning(batch_id" in plan_of(found) and "customer_id" not in plan_of(found).split("hashpartitioning(batch_id", 1)[1].split(")")[0]
+
+
+def test_first_sales_are_found_without_sorting_sales(spark):
+    from shopstar.plans import load as L
+
+    rows = spark.sql("""SELECT * FROM VALUES
+        (2, TIMESTAMP_NTZ'2024-02-08 05:00:00', 'C1', DATE'2023-01-01', 'early, but in a later delivery'),
+        (1, TIMESTAMP_NTZ'2024-02-01 05:00:00', 'C1', DATE'2024-01-03', 'A'),
+        (1, TIMESTAMP_NTZ'2024-02-01 05:00:00', 'C1', DATE'2024-01-01', 'C'),
+        (1, TIMESTAMP_NTZ'2024-02-01 05:00:00', 'C1', DATE'2024-01-01', 'B')
+        AS t(seq, loaded_at, customer_id, order_date, region)""")
+    reduced = L.sales_by_customer_delivery(rows)
+    assert "SortAggregate" not in plan_of(reduced)
+    fs = L.first_sales(reduced).first()["fs"]
+    assert (fs.seq, fs.loaded_at.day, str(fs.min_date), str(fs.max_date), fs.first_region) == (1, 1, "2024-01-01", "2024-01-03", "B")
+
+
+def test_churn_rows_meet_their_sales_in_all_partitions(spark, sf001):
+    from shopstar.operators.validate import feeds_with_rules
+
+    # Merged partitions would grow with the feeds until their sorts no longer fit into memory.
+    churn = feeds_with_rules(jobs.feeds(spark, sf001)).churn
+    assert "REPARTITION_BY_NUM" in plan_of(churn)
