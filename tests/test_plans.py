@@ -160,3 +160,10 @@ def test_churn_rows_meet_their_sales_in_all_partitions(spark, sf001):
     # Merged partitions would grow with the feeds until their sorts no longer fit into memory.
     churn = feeds_with_rules(jobs.feeds(spark, sf001)).churn
     assert "REPARTITION_BY_NUM" in plan_of(churn)
+
+
+def test_cohorts_hold_each_customer_and_month_once(spark, sf001):
+    # Customers are not gathered a second time to tell them apart.
+    plan = plan_of(jobs.cohort_retention(spark, sf001)).replace(" ", "")
+    assert "hashpartitioning(cohort" in plan and not any(
+        "customer_id" in part.split(")")[0] for part in plan.split("hashpartitioning(cohort")[1:])
