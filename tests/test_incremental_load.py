@@ -10,9 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from shopstar.plans.load import load_csv_delivery, load_deliveries, load_log, write_uncommitted
-from shopstar.schemas import AB_COLUMNS, CHURN_COLUMNS, SALES_COLUMNS
-from shopstar.sources.feeds import read_feeds
-from shopstar.sources.store import WarehouseStore, moved_into_place
+from shopstar.schemas import AB_COLUMNS, CHURN_COLUMNS, FEEDS, SALES_COLUMNS
+from shopstar.sources.feeds import Feeds, read_feeds
+from shopstar.sources.store import WRITERS, WarehouseStore, moved_into_place
 
 from tests.builders import AB, CHURN, SALE, at, feeds
 
@@ -226,3 +226,20 @@ def test_a_bounded_run_checks_only_the_deliveries_it_applies(spark, scratch_dir,
     wh = load_deliveries(spark, fd, root)
     assert checked == [[3, 4], [2], [1, 2]]
     assert wh.load_log.count() == 4
+
+
+def test_the_load_moves_no_sales_to_write_them(spark, scratch_dir):
+    one = {"batch_id": 1, "loaded_at": at(0)}
+    # Each feed lies in two files, and both hold sales of both months.
+    for half in (1, 2):
+        sales = [{**one, "order_id": f"{half}{i}", "order_date": f"2024-0{1 + i % 2}-05"} for i in range(4)]
+        for feed, df in feeds(spark, sales=sales).items():
+            df.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{feed}")
+    before = spark.conf.get(WRITERS)
+    wh = load_deliveries(spark, Feeds(**{feed: spark.read.parquet(f"{scratch_dir}/{feed}") for feed in FEEDS}), f"{scratch_dir}/wh")
+    assert spark.conf.get(WRITERS) == before
+    stored = wh.stored("fact_sales")
+    assert wh.fact_sales.select("sale_id").distinct().count() == 8
+    # What was read from one file is written without the rest.
+    files = [(r["sale_month"], r["count"]) for r in stored.groupBy("sale_month", F.input_file_name()).count().collect()]
+    assert sorted(files) == [(202401, 2), (202401, 2), (202402, 2), (202402, 2)]
